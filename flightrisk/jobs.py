@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightrisk.operators.checks import union_all
-from flightrisk.plans import analytics, audit, history, quality, reports
+from flightrisk.plans import analytics, approx, audit, history, linking, ml, quality, reports, text
 from flightrisk.plans import silver as sv
 from flightrisk.plans.warehouse import Warehouse, load_platinum, load_silver, now_seconds
 from flightrisk.schemas import LOG_TABLES
@@ -292,3 +292,30 @@ def upsert_incident_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     load_silver(wh, SourceTables(spark, source_dir))
     updates = _raw(spark, source_dir, "incident_report_updates")["incident_report_updates"]
     return merge_incident_batch(wh, updates)
+
+
+# ---------------------------------------------------------------- approximate, graph, text
+
+def _fact_job(fn):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return fn(_star(spark, source_dir))
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+def _incident_job(fn):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return fn(_silver(spark, source_dir)["IncidentReports"])
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+approx_aircraft_per_operator = _fact_job(approx.approx_aircraft_per_operator)
+approx_casualty_quantiles = _fact_job(approx.approx_casualty_quantiles)
+heavy_hitter_airports = _fact_job(approx.heavy_hitter_airports)
+incident_occurrence_linking = _incident_job(linking.incident_occurrence_linking)
+narrative_near_duplicates = _incident_job(text.narrative_near_duplicates)
+narrative_topics = _incident_job(text.narrative_topics)
+severity_classifier = _incident_job(ml.severity_classifier)

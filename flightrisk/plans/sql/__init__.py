@@ -2,7 +2,8 @@
 
 Each ``<query>.sql`` file is the final statement of one query; its first line
 ``-- uses: ...`` names the shared CTE files it builds on (silver, star), and
-``{risk_block}`` stands for the 14 risk-block columns.  ``reference_sql``
+``{risk_block}`` stands for the 14 risk-block columns; a ``-- recursive`` line
+allows recursive CTEs.  ``reference_sql``
 assembles the runnable statement; the raw tables are expected as views under
 their own names.
 """
@@ -32,7 +33,8 @@ def reference_sql(name: str) -> str:
         return body
     ctes = ",\n".join(_body(_read(u)) for u in uses)
     joiner = "\n" if body.upper().startswith("SELECT") else ",\n"
-    return f"WITH {ctes}{joiner}{body}"
+    recursive = "RECURSIVE " if "-- recursive" in text.splitlines() else ""
+    return f"WITH {recursive}{ctes}{joiner}{body}"
 
 
 def available() -> list[str]:
