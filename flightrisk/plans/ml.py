@@ -23,7 +23,7 @@ def _features(incidents: DataFrame) -> DataFrame:
         words(F.coalesce(F.col("Narrative"), F.lit(""))).alias("tokens"))
 
 
-def severity_pipeline(num_text_features: int = 1 << 14):
+def severity_pipeline(num_text_features: int = 1 << 8, reg: float = 0.3):
     """Categorical one-hots, casualty measures and hashed narrative terms -> logistic regression."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -40,7 +40,7 @@ def severity_pipeline(num_text_features: int = 1 << 14):
     assembler = VectorAssembler(outputCol="features", inputCols=[
         *[f"{c}_oh" for c in CATEGORICAL], "injuries", "fatalities", "any_injury",
         "any_fatality", "tfidf"])
-    lr = LogisticRegression(maxIter=60, regParam=0.01, elasticNetParam=0.0,
+    lr = LogisticRegression(maxIter=60, regParam=reg, elasticNetParam=0.0,
                             family="multinomial")
     return Pipeline(stages=[*indexers, encoder, tf, idf, label, assembler, lr])
 
@@ -77,17 +77,30 @@ def severity_classifier(incidents: DataFrame) -> DataFrame:
     return predict(model, missing)
 
 
-def held_out_accuracy(incidents: DataFrame, test_fraction: float = 0.2, seed: int = 5
-                      ) -> tuple[float, float]:
-    """(model accuracy, majority-class accuracy) on a held-out split of labelled incidents."""
+def held_out_scores(incidents: DataFrame, test_fraction: float = 0.2, seed: int = 5) -> dict:
+    """Held-out accuracy and log-loss of the model against the training class priors.
+
+    The split is by a hash of the incident id, so it is repeatable.
+    """
+    from pyspark.ml.functions import vector_to_array
     data = labelled(incidents)
     bucket = F.abs(F.xxhash64("IncidentId", F.lit(seed))) % 1000
     train = data.where(bucket >= int(test_fraction * 1000))
     test = data.where(bucket < int(test_fraction * 1000))
     model = train_severity_model(train)
-    pred = predict(model, test).join(test.select("IncidentId", "SeverityLevel"), "IncidentId")
-    stats = pred.agg(F.avg((F.col("PredictedSeverity") == F.col("SeverityLevel")).cast("double")),
-                     F.count(F.lit(1))).first()
-    majority = train.groupBy("SeverityLevel").count().orderBy(F.desc("count")).first()[0]
-    base = test.agg(F.avg((F.col("SeverityLevel") == majority).cast("double"))).first()[0]
-    return float(stats[0]), float(base)
+    labels = model.stages[-3].labels
+    scored = model.transform(_features(test))
+    truth = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("SeverityLevel"))
+    p_true = F.element_at(vector_to_array("probability"), truth.cast("int"))
+    predicted = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1)
+    stats = scored.agg(F.avg((predicted == F.col("SeverityLevel")).cast("double")).alias("acc"),
+                       F.avg(-F.log(F.greatest(p_true, F.lit(1e-12)))).alias("loss")).first()
+    priors = {r[0]: r[1] for r in train.groupBy("SeverityLevel").count().collect()}
+    total = sum(priors.values())
+    majority = max(priors, key=priors.get)
+    test_counts = {r[0]: r[1] for r in test.groupBy("SeverityLevel").count().collect()}
+    n = sum(test_counts.values())
+    import math
+    prior_loss = sum(-c * math.log(priors.get(k, 0.5) / total) for k, c in test_counts.items()) / n
+    return {"accuracy": stats["acc"], "majority_accuracy": test_counts.get(majority, 0) / n,
+            "log_loss": stats["loss"], "prior_log_loss": prior_loss}
