@@ -31,6 +31,43 @@ def repeated_or_null(df: DataFrame, column: str, fold: bool = True) -> DataFrame
     return counted.where((F.col("IssueCount") > 1) | F.col("KeyValue").isNull())
 
 
+def repeated_or_null_many(targets: list[tuple[str, DataFrame, str]], fold: bool = True) -> DataFrame:
+    """(TableName, ColumnName, KeyValue, IssueCount) over many (table, frame, column) targets.
+
+    All key values are stacked into one narrow frame and counted by a single
+    aggregate, so checking dozens of keys costs one shuffle, not dozens.
+    """
+    stacked = union_all([
+        df.select(F.lit(table).alias("TableName"), F.lit(column).alias("ColumnName"),
+                  key_text(F.col(column), df.schema[column].dataType, fold).alias("KeyValue"))
+        for table, df, column in targets])
+    counted = stacked.groupBy("TableName", "ColumnName", "KeyValue").agg(
+        F.count(F.lit(1)).alias("IssueCount"))
+    return counted.where((F.col("IssueCount") > 1) | F.col("KeyValue").isNull())
+
+
+def orphans_many(pairs: list[tuple[str, DataFrame, str, DataFrame, str]]) -> DataFrame:
+    """(ChildTable, ChildColumn, KeyValue, IssueCount) for many child/parent key pairs at once.
+
+    ``pairs`` holds (child table, child frame, child column, parent frame,
+    parent column).  Child values are counted per column in one aggregate and
+    checked against all parent keys in one anti-join.
+    """
+    children = union_all([
+        child.select(F.lit(table).alias("ChildTable"), F.lit(column).alias("ChildColumn"),
+                     F.col(column).cast("string").alias("KeyValue"))
+        for table, child, column, _, _ in pairs])
+    counted = children.groupBy("ChildTable", "ChildColumn", "KeyValue").agg(
+        F.count(F.lit(1)).alias("IssueCount"))
+    parents = union_all([
+        parent.select(F.lit(table).alias("_t"), F.lit(column).alias("_c"),
+                      F.col(pcol).cast("string").alias("_v"))
+        for table, _, column, parent, pcol in pairs]).distinct()
+    cond = ((counted["ChildTable"] == parents["_t"]) & (counted["ChildColumn"] == parents["_c"])
+            & (counted["KeyValue"] == parents["_v"]))
+    return counted.join(parents, cond, "left_anti")
+
+
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """(KeyValue, IssueCount) for child values that are NULL or have no parent row."""
     values = child.groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("IssueCount"))

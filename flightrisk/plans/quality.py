@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightrisk.functions import cleaning as cl
-from flightrisk.operators.checks import (column_rule_counts, orphans, repeated_or_null,
-                                         union_all)
+from flightrisk.operators.checks import (column_rule_counts, orphans_many, repeated_or_null,
+                                         repeated_or_null_many, union_all)
 from flightrisk.plans import star as st
 
 BRONZE_KEYS = {"ref_operator": "operator_code", "ref_airport": "airport_code",
@@ -129,13 +129,10 @@ def silver_quality_report(silver: dict[str, DataFrame]) -> DataFrame:
 
 def platinum_quality_report(star: dict[str, DataFrame]) -> DataFrame:
     """Repeated or NULL surrogate keys across the eleven dimensions; empty when healthy."""
-    parts = []
-    for name in st.DIM_NAMES:
-        key = st.DIM_KEYS[name][0]
-        parts.append(repeated_or_null(star[name], key).select(
-            F.lit("duplicate_or_null_key").alias("CheckName"), F.lit(name).alias("TableName"),
-            "KeyValue", "IssueCount"))
-    return union_all(parts)
+    found = repeated_or_null_many([(name, star[name], st.DIM_KEYS[name][0])
+                                   for name in st.DIM_NAMES])
+    return found.select(F.lit("duplicate_or_null_key").alias("CheckName"), "TableName",
+                        "KeyValue", "IssueCount")
 
 
 # ----------------------------------------------------------------------------- constraints
@@ -151,30 +148,20 @@ def check_unique_keys(silver: dict[str, DataFrame], star: dict[str, DataFrame],
     for t, k in LOG_KEYS.items():
         if logs and t in logs:
             targets.append((t, logs[t], k))
-    return union_all([repeated_or_null(df, col).select(
-        F.lit(table).alias("TableName"), F.lit(col).alias("ColumnName"), "KeyValue", "IssueCount")
-        for table, df, col in targets])
+    return repeated_or_null_many(targets)
 
 
 def check_foreign_keys(star: dict[str, DataFrame],
                        logs: dict[str, DataFrame] | None = None) -> DataFrame:
     """Child key values that are NULL or missing from their parent."""
     fact = star["FactIncidents"]
-    parts = []
-    for name in st.DIM_NAMES:
-        key = st.DIM_KEYS[name][0]
-        parts.append(orphans(fact, key, star[name], key).select(
-            F.lit("FactIncidents").alias("ChildTable"), F.lit(key).alias("ChildColumn"),
-            "KeyValue", "IssueCount"))
+    pairs = [("FactIncidents", fact, st.DIM_KEYS[name][0], star[name], st.DIM_KEYS[name][0])
+             for name in st.DIM_NAMES]
     if logs:
-        parts.append(orphans(logs["step_log"], "RunId", logs["run_log"], "RunId").select(
-            F.lit("step_log").alias("ChildTable"), F.lit("RunId").alias("ChildColumn"),
-            "KeyValue", "IssueCount"))
-        parts.append(orphans(logs["step_table_count_log"], "StepLogId", logs["step_log"],
-                             "StepLogId").select(
-            F.lit("step_table_count_log").alias("ChildTable"),
-            F.lit("StepLogId").alias("ChildColumn"), "KeyValue", "IssueCount"))
-    return union_all(parts)
+        pairs.append(("step_log", logs["step_log"], "RunId", logs["run_log"], "RunId"))
+        pairs.append(("step_table_count_log", logs["step_table_count_log"], "StepLogId",
+                      logs["step_log"], "StepLogId"))
+    return orphans_many(pairs)
 
 
 # Maximum text lengths of the silver columns, in characters.
@@ -230,10 +217,14 @@ def check_column_rules(silver: dict[str, DataFrame], star: dict[str, DataFrame],
 
 
 def star_violations(silver: dict[str, DataFrame], star: dict[str, DataFrame]) -> list:
-    """All constraint violations of a freshly built star (empty when it may be published)."""
-    found = []
-    for name, df in (("check_unique_keys", check_unique_keys(silver, star)),
-                     ("check_foreign_keys", check_foreign_keys(star)),
-                     ("check_column_rules", check_column_rules(silver, star))):
-        found += [(name, *r) for r in df.limit(20).collect()]
-    return found
+    """All constraint violations of a freshly built star (empty when it may be published).
+
+    The three checks run concurrently; at most 20 examples of each are returned.
+    """
+    from flightrisk.plans.warehouse import run_concurrently
+    checks = {"check_unique_keys": lambda: check_unique_keys(silver, star),
+              "check_foreign_keys": lambda: check_foreign_keys(star),
+              "check_column_rules": lambda: check_column_rules(silver, star)}
+    results = run_concurrently({name: (lambda fn=fn: fn().limit(20).collect())
+                                for name, fn in checks.items()})
+    return [(name, *r) for name, rows in results.items() for r in rows]

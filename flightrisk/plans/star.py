@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from flightrisk.functions.calendar import calendar_columns, date_key
 from flightrisk.operators.joins import lookup
-from flightrisk.operators.keys import not_unknown_label, number_in_order, with_unknown_member
+from flightrisk.operators.checks import union_all
+from flightrisk.operators.keys import (not_unknown_label, number_in_order, number_within_groups,
+                                       with_unknown_member)
 
 UNKNOWN_DATE = dt.date(1900, 1, 1)
 
@@ -103,15 +105,39 @@ def category_dimension(incidents: DataFrame, spec: CategoryDim) -> DataFrame:
     return with_unknown_member(dim, {spec.key: -1, spec.column: "Unknown"})
 
 
-def build_dimensions(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All eleven dimensions from the silver tables (lazy except key numbering)."""
+def category_dimensions(incidents: DataFrame, specs=CATEGORY_DIMS) -> dict[str, DataFrame]:
+    """All category dimensions at once: one distinct pass and one numbering job.
+
+    Equal to ``category_dimension`` applied to each spec.
+    """
+    labels = union_all([
+        incidents.select(F.lit(spec.name).alias("_dim"), F.col(spec.column).alias("_label"))
+        .where(F.col("_label").isNotNull() & not_unknown_label(F.col("_label")))
+        for spec in specs]).distinct()
+    numbered = number_within_groups(labels, "_dim", "_label", "_key")
+    dims = {}
+    for spec in specs:
+        dim = numbered.where(F.col("_dim") == spec.name).select(
+            F.col("_key").alias(spec.key), F.col("_label").alias(spec.column))
+        dims[spec.name] = with_unknown_member(dim, {spec.key: -1, spec.column: "Unknown"})
+    return dims
+
+
+def build_dimensions(silver: dict[str, DataFrame], parallel=None) -> dict[str, DataFrame]:
+    """All eleven dimensions from the silver tables (lazy except key numbering).
+
+    ``parallel``, when given, runs a dict of independent builders concurrently
+    (the key numbering of each entity dimension is its own job).
+    """
     incidents = silver["IncidentReports"]
+    builders = {spec.name: (lambda spec=spec: entity_dimension(silver[spec.silver], spec))
+                for spec in ENTITY_DIMS}
+    builders["categories"] = lambda: category_dimensions(incidents)
+    built = parallel(builders) if parallel else {k: fn() for k, fn in builders.items()}
     dims = {"DimDate": dim_date(incidents)}
-    for spec in ENTITY_DIMS:
-        dims[spec.name] = entity_dimension(silver[spec.silver], spec)
-    for spec in CATEGORY_DIMS:
-        dims[spec.name] = category_dimension(incidents, spec)
-    return dims
+    dims.update({spec.name: built[spec.name] for spec in ENTITY_DIMS})
+    dims.update(built["categories"])
+    return {name: dims[name] for name in DIM_NAMES}
 
 
 def _resolve(fact: DataFrame, dim: DataFrame, natural_in_fact: str, natural_in_dim: str,

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +39,17 @@ def new_version_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def run_concurrently(tasks: dict[str, Callable[[], object]], workers: int = 8) -> dict[str, object]:
+    """Run independent Spark actions from driver threads and return their results.
+
+    Small jobs (dimension writes, checks, counts) then share the cluster instead
+    of running one after another; the first failure is re-raised.
+    """
+    with ThreadPoolExecutor(max_workers=min(workers, max(1, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 class Warehouse:
     """Versioned layer folders below ``root``."""
 
@@ -92,7 +104,7 @@ class LayerWrite:
         return stored
 
     def counts(self) -> dict[str, int]:
-        return {name: df.count() for name, df in self.written.items()}
+        return run_concurrently({name: df.count for name, df in self.written.items()})
 
     def commit(self) -> None:
         storage.write_marker(self.wh.spark, f"{self.path}/{COMMIT_MARKER}", now_seconds())
@@ -109,9 +121,11 @@ def load_silver(wh: Warehouse, raw: RawReader, load_time: str | None = None) ->
     """
     load_time = load_time or now_seconds()
     w = wh.begin("silver")
-    for spec in (sv.OPERATOR, sv.AIRPORT):
-        w.write(spec.name, sv.build_master(raw(spec.raw), spec, load_time))
-    aircraft = w.write("RefAircraft", sv.build_master(raw("ref_aircraft"), sv.AIRCRAFT, load_time))
+    masters = run_concurrently({
+        spec.name: (lambda spec=spec: w.write(spec.name, sv.build_master(raw(spec.raw), spec,
+                                                                         load_time)))
+        for spec in (sv.OPERATOR, sv.AIRPORT, sv.AIRCRAFT)})
+    aircraft = masters["RefAircraft"]
     w.write("IncidentReports", sv.build_incidents(raw("incident_reports"), aircraft, load_time),
             sort_within=["IncidentId"])
     counts = w.counts()
@@ -127,8 +141,9 @@ def load_platinum(wh: Warehouse, silver: dict[str, DataFrame],
     ``check(silver, star)`` returns a list of violations (empty when healthy).
     """
     w = wh.begin("platinum")
-    dims = st.build_dimensions(silver)
-    stored = {name: w.write(name, dims[name]) for name in st.DIM_NAMES}
+    dims = st.build_dimensions(silver, parallel=run_concurrently)
+    stored = run_concurrently({name: (lambda name=name: w.write(name, dims[name]))
+                               for name in st.DIM_NAMES})
     stored["FactIncidents"] = w.write("FactIncidents",
                                       st.fact_incidents(silver["IncidentReports"], stored),
                                       sort_within=["DateKey"])
