@@ -3,7 +3,7 @@
 Each ``<query>.sql`` file is the final statement of one query; its first line
 ``-- uses: ...`` names the shared CTE files it builds on (silver, star), and
 ``{risk_block}`` stands for the 14 risk-block columns; a ``-- recursive`` line
-allows recursive CTEs.  ``reference_sql``
+allows recursive CTEs.  ``expected_sql``
 assembles the runnable statement; the raw tables are expected as views under
 their own names.
 """
@@ -24,7 +24,7 @@ def _body(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.startswith("--")).strip()
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     text = _read(name)
     first = text.splitlines()[0]
     uses = first.split(":", 1)[1].split() if first.startswith("-- uses:") else []

@@ -1,10 +1,10 @@
-"""Every query that has reference SQL returns exactly what the SQL states."""
+"""Every query that has expected-result SQL returns exactly what the SQL states."""
 
 import pytest
 
 from flightrisk import jobs
 from flightrisk.compare import compare
-from flightrisk.plans.sql import available, reference_sql
+from flightrisk.plans.sql import available, expected_sql
 
 # Queries whose input is files or streams rather than the raw tables.
 ELSEWHERE = {"land_bronze", "stream_operator_safety", "stream_daily_incident_counts",
@@ -16,6 +16,6 @@ def job_for(name):
 
 
 @pytest.mark.parametrize("name", [n for n in available() if n not in ELSEWHERE])
-def test_matches_reference_sql(spark, sf_small, name):
+def test_matches_expected_sql(spark, sf_small, name):
     df = job_for(name)(spark, sf_small)
-    assert compare(df, reference_sql(name), sf_small) == []
+    assert compare(df, expected_sql(name), sf_small) == []
