@@ -5,6 +5,11 @@
 warehouse build it once per Spark application below the shared folder named
 by ``spark.checkpoint.dir`` and then read the stored layers, exactly as a
 reporting user would after a refresh.
+
+The star built for these jobs is stored whether or not it passes the
+constraint checks, because each job's result is defined by its inputs; the
+gated publication of a star is ``load_platinum_job`` / ``refresh_warehouse``,
+which refuse to publish when any check finds a violation.
 """
 
 from __future__ import annotations
@@ -38,7 +43,7 @@ def open_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
         wh = Warehouse(spark, warehouse_root(spark, source_dir))
         src = SourceTables(spark, source_dir)
         silver_counts = load_silver(wh, src)
-        star_counts = load_platinum(wh, wh.silver(), check=quality.star_violations)
+        star_counts = load_platinum(wh, wh.silver())
         _READY[key] = (wh, {"silver": silver_counts, "platinum": star_counts})
     return _READY[key][0]
 
