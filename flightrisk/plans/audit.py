@@ -136,7 +136,11 @@ def master_value_conflicts(raw: dict[str, DataFrame], silver: dict[str, DataFram
 
 
 def incident_update_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per incident in both tables, each silver column whose cleaned value changes."""
+    """Per incident in both tables, each silver column whose cleaned value changes.
+
+    The old table is first reduced to the restated incidents (a semi-join on
+    the batch's keys), so only those rows are unpivoted and compared.
+    """
     names = [c for c in old.columns if c not in ("IncidentId", "DwhLoadDate")]
     stack = ", ".join(f"'{n}', `{n}`" for n in names)
 
@@ -144,6 +148,7 @@ def incident_update_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         return df.select("IncidentId", *[_as_text(F.col(n)).alias(n) for n in names]).selectExpr(
             "IncidentId", f"stack({len(names)}, {stack}) as (ColumnName, {value})")
 
+    old = old.join(new.select("IncidentId"), "IncidentId", "left_semi")
     o = long(old, "OldValue")
     n = long(new, "NewValue").withColumnRenamed("IncidentId", "_id").withColumnRenamed(
         "ColumnName", "_cn")

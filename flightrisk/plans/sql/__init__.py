@@ -38,4 +38,11 @@ def expected_sql(name: str) -> str:
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in SHARED)
+    """Queries whose full result is stated (``*_columns`` files state all but the load time)."""
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql")
+                  if p.stem not in SHARED and not p.stem.endswith("_columns"))
+
+
+def without_load_time() -> list[str]:
+    """Silver queries whose SQL states every column except DwhLoadDate."""
+    return sorted(p.stem[: -len("_columns")] for p in SQL_DIR.glob("*_columns.sql"))

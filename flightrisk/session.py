@@ -6,11 +6,16 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for.  Adaptive execution coalesces small shuffle
 # partitions and splits skewed join partitions (hot operators, NULL keys) at run
-# time; timestamps are zone-less, so the session runs in UTC.
+# time; partitions are sized by bytes (scan splits and post-shuffle targets of
+# 256 MiB) so the same code fits executor memory from a laptop to a large
+# cluster; timestamps are zone-less, so the session runs in UTC.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
