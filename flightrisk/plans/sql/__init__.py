@@ -13,13 +13,29 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent
-SHARED = ("silver_tables", "star_tables", "risk_block")
+SHARED = ("silver_tables", "star_tables", "risk_block", "update_tables")
 
 
 def _read(name: str) -> str:
+    if name == "update_tables":
+        return _update_tables()
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
+def _update_tables() -> str:
+    """The silver incident CTEs applied to the update batch (``silver_updates``).
+
+    Needs ``silver_tables`` first (for the aircraft master).
+    """
+    text = (SQL_DIR / "silver_tables.sql").read_text()
+    start = text.index("inc_ranked AS (")
+    incidents = text[start:]
+    for old, new in (("incident_reports", "incident_report_updates"), ("inc_", "upd_"),
+                     ("silver_incidents", "silver_updates")):
+        incidents = incidents.replace(old, new)
+    return incidents
+
+
 def _body(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.startswith("--")).strip()
 
