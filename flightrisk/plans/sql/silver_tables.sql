@@ -10,8 +10,8 @@ op_ranked AS (
              is_active ASC NULLS LAST, operator_code ASC NULLS LAST, created_at ASC NULLS LAST) AS rn
   FROM ref_operator WHERE nullif(trim(operator_code, ' '), '') IS NOT NULL
 ),
-silver_operator AS (
-  SELECT upper(nullif(trim(operator_code, ' '), '')) AS OperatorCode,
+op_clean AS (
+  SELECT rn, upper(nullif(trim(operator_code, ' '), '')) AS OperatorCode,
          nullif(trim(operator_name, ' '), '') AS OperatorName,
          upper(nullif(trim(operator_type, ' '), '')) AS OperatorType,
          nullif(trim(country, ' '), '') AS Country,
@@ -22,7 +22,10 @@ silver_operator AS (
          upper(nullif(trim(alliance, ' '), '')) AS Alliance,
          CASE WHEN upper(nullif(trim(is_active, ' '), '')) IN ('1', 'TRUE', 'Y', 'YES') THEN true
               WHEN upper(nullif(trim(is_active, ' '), '')) IN ('0', 'FALSE', 'N', 'NO') THEN false END AS IsActive
-  FROM op_ranked WHERE rn = 1
+  FROM op_ranked
+),
+silver_operator AS (
+  SELECT * EXCLUDE (rn) FROM op_clean WHERE rn = 1
 ),
 ap_ranked AS (
   SELECT *, row_number() OVER (
@@ -36,8 +39,8 @@ ap_ranked AS (
              airport_code ASC NULLS LAST, created_at ASC NULLS LAST) AS rn
   FROM ref_airport WHERE nullif(trim(airport_code, ' '), '') IS NOT NULL
 ),
-silver_airport AS (
-  SELECT upper(nullif(trim(airport_code, ' '), '')) AS AirportCode,
+ap_clean AS (
+  SELECT rn, upper(nullif(trim(airport_code, ' '), '')) AS AirportCode,
          upper(nullif(trim(iata_code, ' '), '')) AS IataCode,
          nullif(trim(airport_name, ' '), '') AS AirportName,
          nullif(trim(city, ' '), '') AS City,
@@ -56,7 +59,10 @@ silver_airport AS (
          upper(nullif(trim(airport_type, ' '), '')) AS AirportType,
          CASE WHEN upper(nullif(trim(is_active, ' '), '')) IN ('1', 'TRUE', 'Y', 'YES') THEN true
               WHEN upper(nullif(trim(is_active, ' '), '')) IN ('0', 'FALSE', 'N', 'NO') THEN false END AS IsActive
-  FROM ap_ranked WHERE rn = 1
+  FROM ap_ranked
+),
+silver_airport AS (
+  SELECT * EXCLUDE (rn) FROM ap_clean WHERE rn = 1
 ),
 ac_ranked AS (
   SELECT *, row_number() OVER (
@@ -70,8 +76,8 @@ ac_ranked AS (
              aircraft_registration ASC NULLS LAST, created_at ASC NULLS LAST) AS rn
   FROM ref_aircraft WHERE nullif(trim(aircraft_registration, ' '), '') IS NOT NULL
 ),
-silver_aircraft AS (
-  SELECT upper(nullif(trim(aircraft_registration, ' '), '')) AS AircraftRegistration,
+ac_clean AS (
+  SELECT rn, upper(nullif(trim(aircraft_registration, ' '), '')) AS AircraftRegistration,
          upper(nullif(trim(aircraft_type_code, ' '), '')) AS AircraftTypeCode,
          nullif(trim(manufacturer, ' '), '') AS Manufacturer,
          nullif(trim(model, ' '), '') AS Model,
@@ -87,7 +93,10 @@ silver_aircraft AS (
          upper(nullif(trim(aircraft_category, ' '), '')) AS AircraftCategory,
          CASE WHEN upper(nullif(trim(is_active, ' '), '')) IN ('1', 'TRUE', 'Y', 'YES') THEN true
               WHEN upper(nullif(trim(is_active, ' '), '')) IN ('0', 'FALSE', 'N', 'NO') THEN false END AS IsActive
-  FROM ac_ranked WHERE rn = 1
+  FROM ac_ranked
+),
+silver_aircraft AS (
+  SELECT * EXCLUDE (rn) FROM ac_clean WHERE rn = 1
 ),
 inc_ranked AS (
   SELECT *, row_number() OVER (
