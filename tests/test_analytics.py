@@ -100,3 +100,16 @@ def test_severity_model_beats_class_priors_on_held_out_data(spark, sf_medium):
     scores = ml.held_out_scores(incidents)
     assert scores["accuracy"] >= scores["majority_accuracy"]
     assert scores["log_loss"] < scores["prior_log_loss"]
+
+
+def test_narrative_topics_assign_one_described_topic_per_narrative(spark, sf_small):
+    incidents = jobs.silver_incidents(spark, sf_small)
+    topics = text.narrative_topics(incidents, topics=4, iterations=5)
+    rows = topics.collect()
+    narrated = incidents.where("Narrative IS NOT NULL").select("IncidentId").collect()
+    ids = [r["IncidentId"] for r in rows]
+    assert len(ids) == len(set(ids))
+    assert set(ids) <= {r["IncidentId"] for r in narrated}
+    assert len(ids) >= 0.9 * len(narrated)
+    assert {r["TopicId"] for r in rows} <= set(range(4))
+    assert all(0.0 < r["TopicWeight"] <= 1.0 and r["TopicTerms"] for r in rows)
