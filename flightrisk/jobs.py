@@ -16,10 +16,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightrisk import storage
 from flightrisk.operators.checks import union_all
 from flightrisk.plans import analytics, approx, audit, history, linking, ml, quality, reports, text
 from flightrisk.plans import silver as sv
@@ -36,21 +38,46 @@ def warehouse_root(spark: SparkSession, source_dir: str) -> str:
     return f"{shared_dir(spark)}/flightrisk/warehouse-{digest}"
 
 
+def input_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """Digest of the source files (names, sizes, modification times) and of this library's code."""
+    digest = hashlib.sha1()
+    for name, size, mtime in storage.list_files(spark, source_dir):
+        digest.update(f"{name}|{size}|{mtime}\n".encode())
+    package = Path(__file__).parent
+    for path in sorted(package.rglob("*")):
+        if path.suffix in (".py", ".sql"):
+            digest.update(path.relative_to(package).as_posix().encode())
+            digest.update(path.read_bytes())
+    return digest.hexdigest()
+
+
 def open_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The warehouse of ``source_dir``, refreshed once per Spark application."""
+    """The warehouse of ``source_dir``: built once, then reused while nothing changes.
+
+    The commit markers of the silver and platinum versions record the input
+    fingerprint; when both match the current one the stored layers are read
+    as they are, otherwise both layers are rebuilt.
+    """
     key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
     if key not in _READY:
         wh = Warehouse(spark, warehouse_root(spark, source_dir))
-        src = SourceTables(spark, source_dir)
-        silver_counts = load_silver(wh, src)
-        star_counts = load_platinum(wh, wh.silver())
+        note = f"source {input_fingerprint(spark, source_dir)}"
+        if wh.commit_note("silver") == note and wh.commit_note("platinum") == note:
+            silver_counts = star_counts = None
+        else:
+            silver_counts = load_silver(wh, SourceTables(spark, source_dir), note=note)
+            star_counts = load_platinum(wh, wh.silver(), note=note)
         _READY[key] = (wh, {"silver": silver_counts, "platinum": star_counts})
     return _READY[key][0]
 
 
 def _counts(spark, source_dir, layer):
-    open_warehouse(spark, source_dir)
-    return _READY[(spark.sparkContext.applicationId, os.path.abspath(source_dir))][1][layer]
+    wh = open_warehouse(spark, source_dir)
+    known = _READY[(spark.sparkContext.applicationId, os.path.abspath(source_dir))][1]
+    if known[layer] is None:
+        tables = wh.silver() if layer == "silver" else wh.star()
+        known[layer] = {name: df.count() for name, df in tables.items()}
+    return known[layer]
 
 
 def _star(spark, source_dir):

@@ -67,6 +67,14 @@ class Warehouse:
                 return name
         return None
 
+    def commit_note(self, layer: str) -> str | None:
+        """The note stored when the current version of ``layer`` was committed."""
+        version = self.current_version(layer)
+        if version is None:
+            return None
+        text = storage.read_marker(self.spark, f"{self.layer_root(layer)}/{version}/{COMMIT_MARKER}")
+        return text.split("\n", 1)[1] if "\n" in text else ""
+
     def table(self, layer: str, name: str) -> DataFrame:
         version = self.current_version(layer)
         if version is None:
@@ -106,14 +114,17 @@ class LayerWrite:
     def counts(self) -> dict[str, int]:
         return run_concurrently({name: df.count for name, df in self.written.items()})
 
-    def commit(self) -> None:
-        storage.write_marker(self.wh.spark, f"{self.path}/{COMMIT_MARKER}", now_seconds())
+    def commit(self, note: str = "") -> None:
+        """Publish this version; ``note`` is kept in the marker (e.g. the input fingerprint)."""
+        storage.write_marker(self.wh.spark, f"{self.path}/{COMMIT_MARKER}",
+                             f"{now_seconds()}\n{note}")
 
 
 RawReader = Callable[[str], DataFrame]
 
 
-def load_silver(wh: Warehouse, raw: RawReader, load_time: str | None = None) -> dict[str, int]:
+def load_silver(wh: Warehouse, raw: RawReader, load_time: str | None = None,
+                note: str = "") -> dict[str, int]:
     """Build the four silver tables from the raw tables as one unit.
 
     All four share one load time.  Aircraft is written before incidents, which
@@ -129,13 +140,13 @@ def load_silver(wh: Warehouse, raw: RawReader, load_time: str | None = None) ->
     w.write("IncidentReports", sv.build_incidents(raw("incident_reports"), aircraft, load_time),
             sort_within=["IncidentId"])
     counts = w.counts()
-    w.commit()
+    w.commit(note)
     return counts
 
 
 def load_platinum(wh: Warehouse, silver: dict[str, DataFrame],
-                  check: Callable[[dict[str, DataFrame], dict[str, DataFrame]], list] | None = None
-                  ) -> dict[str, int]:
+                  check: Callable[[dict[str, DataFrame], dict[str, DataFrame]], list] | None = None,
+                  note: str = "") -> dict[str, int]:
     """Build the eleven dimensions and the fact; publish only if ``check`` finds nothing.
 
     ``check(silver, star)`` returns a list of violations (empty when healthy).
@@ -152,5 +163,5 @@ def load_platinum(wh: Warehouse, silver: dict[str, DataFrame],
         if problems:
             raise LayerFailed(f"platinum constraint violations: {problems[:10]}")
     counts = w.counts()
-    w.commit()
+    w.commit(note)
     return counts

@@ -53,3 +53,18 @@ def read_marker(spark: SparkSession, path: str) -> str:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(name, size, modification time) of the files directly under ``path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for st in fs.listStatus(hpath):
+        if st.isDirectory():
+            out += [(f"{st.getPath().getName()}/{n}", size, mtime)
+                    for n, size, mtime in list_files(spark, str(st.getPath()))]
+        else:
+            out.append((st.getPath().getName(), int(st.getLen()), int(st.getModificationTime())))
+    return sorted(out)
