@@ -104,14 +104,18 @@ def flag(c: ColumnLike) -> Column:
     return F.when(v.isin(TRUE_TOKENS), F.lit(True)).when(v.isin(FALSE_TOKENS), F.lit(False))
 
 
+def recode(c: ColumnLike, mapping: dict[str, str]) -> Column:
+    """Replace values found in ``mapping``; other values (and NULL) pass through."""
+    v = _c(c)
+    out = None
+    for old, new in mapping.items():
+        out = F.when(v == old, F.lit(new)) if out is None else out.when(v == old, F.lit(new))
+    return v if out is None else out.otherwise(v)
+
+
 def region(c: ColumnLike) -> Column:
     """CODE, with region codes spelled out; other labels pass through."""
-    v = code(c)
-    out = None
-    for short, name in REGION_NAMES.items():
-        out = (F.when(v == short, F.lit(name)) if out is None
-               else out.when(v == short, F.lit(name)))
-    return out.otherwise(v)
+    return recode(code(c), REGION_NAMES)
 
 
 def event_date(c: ColumnLike) -> Column:

@@ -17,6 +17,11 @@ RISK_COLUMNS = [
 ]
 
 
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """Distinct non-NULL values of one column (one partial aggregate, one column read)."""
+    return df.select(column).where(F.col(column).isNotNull()).distinct()
+
+
 def risk_aggregates(inj: Column, fat: Column, severity: Column) -> list[Column]:
     """Aggregate expressions of the risk block (rates are added by ``finish_risk``).
 

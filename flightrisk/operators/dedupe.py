@@ -26,6 +26,11 @@ def choice_order(df: DataFrame, key_col: str, created_col: str,
             + [F.col(key_col).asc_nulls_last(), F.col(created_col).asc_nulls_last()])
 
 
+def drop_blank_keys(df: DataFrame, key_col: str) -> DataFrame:
+    """Rows whose key is not NULL, empty or only spaces."""
+    return df.where(~is_blank(key_col))
+
+
 def keep_one_per_key(raw: DataFrame, key_col: str, created_col: str,
                      created_formats: list[str]) -> DataFrame:
     """Drop blank keys, then keep the preferred whole row per upper(trim(key)).
@@ -35,7 +40,7 @@ def keep_one_per_key(raw: DataFrame, key_col: str, created_col: str,
     shuffle, so a key repeated on many rows never reaches one task whole.
     Output: the raw columns plus ``_key``.
     """
-    keyed = raw.where(~is_blank(key_col)).withColumn(KEY, code(key_col))
+    keyed = drop_blank_keys(raw, key_col).withColumn(KEY, code(key_col))
     w = Window.partitionBy(KEY).orderBy(*choice_order(raw, key_col, created_col, created_formats))
     return keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 

@@ -121,6 +121,11 @@ def load_time_literal(at: str) -> Column:
     return F.date_trunc("second", F.lit(at).cast("timestamp_ntz")).cast("timestamp_ntz")
 
 
+def stamp_load_time(df: DataFrame, at: str) -> DataFrame:
+    """Add ``DwhLoadDate``: one literal per run, so every row of a load shares it."""
+    return df.withColumn("DwhLoadDate", load_time_literal(at))
+
+
 def cleaned_columns(spec: SilverSpec) -> list[Column]:
     return [RULES[rule](raw).alias(name) for name, rule, raw in spec.rules]
 
@@ -137,7 +142,7 @@ def clean(raw: DataFrame, spec: SilverSpec) -> DataFrame:
 
 def build_master(raw: DataFrame, spec: SilverSpec, load_time: str) -> DataFrame:
     """Silver operator, airport or aircraft table."""
-    return clean(raw, spec).withColumn("DwhLoadDate", load_time_literal(load_time))
+    return stamp_load_time(clean(raw, spec), load_time)
 
 
 def apply_master_override(incidents: DataFrame, aircraft: DataFrame) -> DataFrame:
@@ -157,7 +162,6 @@ def apply_master_override(incidents: DataFrame, aircraft: DataFrame) -> DataFram
 def build_incidents(raw: DataFrame, aircraft: DataFrame, load_time: str) -> DataFrame:
     """Silver incident table; ``aircraft`` is the silver aircraft table of the same run."""
     cleaned = clean(raw, INCIDENTS)
-    return apply_master_override(cleaned, aircraft).withColumn(
-        "DwhLoadDate", load_time_literal(load_time))
+    return stamp_load_time(apply_master_override(cleaned, aircraft), load_time)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flightrisk.functions.calendar import calendar_columns, date_key
 from flightrisk.operators.joins import lookup
+from flightrisk.operators.aggregates import distinct_values
 from flightrisk.operators.checks import union_all
 from flightrisk.operators.keys import (not_unknown_label, number_in_order, number_within_groups,
                                        with_unknown_member)
@@ -75,9 +76,8 @@ FACT_COLUMNS = [
 
 def dim_date(incidents: DataFrame) -> DataFrame:
     """Observed event dates only (no calendar filling), plus the Unknown row."""
-    dates = (incidents.select(F.col("EventDate").alias("d"))
-             .where(F.col("d").isNotNull() & (F.col("d") != F.lit(UNKNOWN_DATE)))
-             .distinct())
+    dates = (distinct_values(incidents, "EventDate").withColumnRenamed("EventDate", "d")
+             .where(F.col("d") != F.lit(UNKNOWN_DATE)))
     dim = dates.select(*calendar_columns(F.col("d")))
     dim = dim.select(*[F.col(c).cast("int") if c in ("DateKey", "Year", "Quarter", "Month", "Day",
                                                       "WeekdayNum") else F.col(c)
@@ -98,9 +98,7 @@ def entity_dimension(silver: DataFrame, spec: EntityDim) -> DataFrame:
 
 def category_dimension(incidents: DataFrame, spec: CategoryDim) -> DataFrame:
     """Distinct observed labels numbered 1..N alphabetically, plus Unknown (-1)."""
-    labels = (incidents.select(spec.column)
-              .where(F.col(spec.column).isNotNull() & not_unknown_label(F.col(spec.column)))
-              .distinct())
+    labels = distinct_values(incidents, spec.column).where(not_unknown_label(F.col(spec.column)))
     dim = number_in_order(labels, spec.column, spec.key)
     return with_unknown_member(dim, {spec.key: -1, spec.column: "Unknown"})
 
