@@ -84,7 +84,7 @@ def top_fatal_operators(star: Star, n: int = 10) -> DataFrame:
 
 def airport_region_rollup(star: Star) -> DataFrame:
     """Incident totals at (region, country, year), (region, year), (year) and overall levels."""
-    base = reports.dated_fact(star, "AirportKey")
+    base = reports.dated_fact(star, "AirportKey", severity=False)
     per_airport = base.groupBy("IncidentYear", "AirportKey").agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(has_fatalities(F.col("FatalitiesCount"))).alias("_f"),
@@ -106,7 +106,7 @@ def airport_region_rollup(star: Star) -> DataFrame:
 
 def manufacturer_risk(star: Star) -> DataFrame:
     """Per year and manufacturer (case-folded): incidents, airframes, fatal incidents, rate."""
-    base = reports.dated_fact(star, "AircraftKey")
+    base = reports.dated_fact(star, "AircraftKey", severity=False)
     aircraft = star["DimAircraft"].select(F.col("AircraftKey").alias("_ak"), "Manufacturer")
     joined = lookup(base, aircraft, "AircraftKey", "_ak")
     m = F.upper(F.trim(F.col("Manufacturer")))
@@ -141,7 +141,7 @@ def fleet_exposure(star: Star) -> DataFrame:
 
 def alliance_safety(star: Star) -> DataFrame:
     """Per year and alliance: operators involved, incidents, fatal incidents, casualties, rate."""
-    base = reports.dated_fact(star, "OperatorKey")
+    base = reports.dated_fact(star, "OperatorKey", severity=False)
     per_op = base.groupBy("IncidentYear", "OperatorKey").agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(has_fatalities(F.col("FatalitiesCount"))).alias("_f"),

@@ -22,7 +22,7 @@ def approx_aircraft_per_operator(star: Star, rsd: float = 0.01) -> DataFrame:
     HyperLogLog++ with relative standard deviation ``rsd``; at 0.01 the
     allowed 5% error is five standard deviations.
     """
-    base = reports.dated_fact(star, "OperatorKey", "AircraftKey")
+    base = reports.dated_fact(star, "OperatorKey", "AircraftKey", severity=False)
     airframe = F.when(F.col("AircraftKey") != -1, F.col("AircraftKey"))
     return base.groupBy("IncidentYear", "OperatorKey").agg(
         F.approx_count_distinct(airframe, rsd).cast("long").alias("ApproxAirframes"))
@@ -34,7 +34,7 @@ def approx_casualty_quantiles(star: Star, accuracy: int = 10_000) -> DataFrame:
     ``percentile_approx`` returns values that occur in the data, with a rank
     error of at most 1/``accuracy`` of the year's incidents.
     """
-    base = reports.dated_fact(star)
+    base = reports.dated_fact(star, severity=False)
     cas = (zero_if_null(F.col("InjuriesCount")) + zero_if_null(F.col("FatalitiesCount"))).cast("int")
     q = F.percentile_approx(cas, [0.5, 0.9, 0.99], accuracy)
     agg = base.groupBy("IncidentYear").agg(F.count(F.lit(1)).alias("Incidents"), q.alias("_q"))
@@ -52,7 +52,7 @@ def heavy_hitter_airports(star: Star, min_share: float = 0.01) -> DataFrame:
     are therefore exact, well inside the allowed error, and the year totals
     come from the same small aggregate.
     """
-    base = reports.dated_fact(star, "AirportKey")
+    base = reports.dated_fact(star, "AirportKey", severity=False)
     per_airport = base.groupBy("IncidentYear", "AirportKey").agg(
         F.count(F.lit(1)).alias("ApproxIncidentCount"))
     totals = per_airport.groupBy(F.col("IncidentYear").alias("_y")).agg(

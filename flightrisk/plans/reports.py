@@ -20,17 +20,22 @@ from flightrisk.operators.joins import lookup, sized_broadcast
 Star = dict[str, DataFrame]
 
 
-def dated_fact(star: Star, *columns: str) -> DataFrame:
-    """Fact columns plus IncidentYear (the date dimension's Year) and SeverityLevel."""
+def dated_fact(star: Star, *columns: str, severity: bool = True) -> DataFrame:
+    """Fact columns plus IncidentYear (the date dimension's Year) and, if asked, SeverityLevel.
+
+    Spark does not drop an unused outer join, so callers that never look at
+    severity pass ``severity=False`` and skip that join.
+    """
     fact = star["FactIncidents"].select("DateKey", "SeverityKey", "InjuriesCount",
                                         "FatalitiesCount", *columns)
     dates, _ = sized_broadcast(star["DimDate"].select(F.col("DateKey").alias("_dk"),
                                                       F.col("Year").alias("IncidentYear")))
-    sev, _ = sized_broadcast(star["DimSeverity"].select(F.col("SeverityKey").alias("_sk"),
-                                                        "SeverityLevel"))
-    return (fact.join(dates, fact["DateKey"] == dates["_dk"], "left")
-            .join(sev, fact["SeverityKey"] == sev["_sk"], "left")
-            .drop("_dk", "_sk"))
+    out = fact.join(dates, fact["DateKey"] == dates["_dk"], "left").drop("_dk")
+    if severity:
+        sev, _ = sized_broadcast(star["DimSeverity"].select(F.col("SeverityKey").alias("_sk"),
+                                                            "SeverityLevel"))
+        out = out.join(sev, out["SeverityKey"] == sev["_sk"], "left").drop("_sk")
+    return out
 
 
 def _risk_by(star: Star, key: str) -> DataFrame:
