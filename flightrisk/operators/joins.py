@@ -15,15 +15,19 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def sized_broadcast(df: DataFrame, limit: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """``df`` with a broadcast hint when its row count is within ``limit``."""
-    if row_count_at_most(df, limit):
+def sized_broadcast(df: DataFrame, limit: int | None = None) -> tuple[DataFrame, bool]:
+    """``df`` with a broadcast hint when its row count is within ``limit``.
+
+    ``limit`` defaults to ``BROADCAST_MAX_ROWS``, read at call time.
+    """
+    limit = BROADCAST_MAX_ROWS if limit is None else limit
+    if limit > 0 and row_count_at_most(df, limit):
         return F.broadcast(df), True
     return df, False
 
 
 def lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-           salt_col: str | None = None, limit: int = BROADCAST_MAX_ROWS) -> DataFrame:
+           salt_col: str | None = None, limit: int | None = None) -> DataFrame:
     """Left outer equi-join of ``left`` to a lookup table with unique keys.
 
     Every left row is kept once.  A small lookup is broadcast.  Otherwise both
