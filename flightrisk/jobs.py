@@ -2,9 +2,9 @@
 
 ``source_dir`` holds one Parquet file per raw table (``ref_operator.parquet``,
 ``incident_reports.parquet``, ..., ``run_log.parquet``).  Jobs that need the
-warehouse build it once per Spark application below the shared folder named
-by ``spark.checkpoint.dir`` and then read the stored layers, exactly as a
-reporting user would after a refresh.
+warehouse build it below the shared folder named by ``spark.checkpoint.dir``
+(reusing the stored layers while the inputs and this code are unchanged) and
+then read the stored layers, exactly as a reporting user would after a refresh.
 
 The star built for these jobs is stored whether or not it passes the
 constraint checks, because each job's result is defined by its inputs; the
@@ -25,6 +25,7 @@ from flightrisk import storage
 from flightrisk.operators.checks import union_all
 from flightrisk.plans import analytics, approx, audit, history, linking, ml, quality, reports, text
 from flightrisk.plans import silver as sv
+from flightrisk.plans.merge import merge_incident_batch
 from flightrisk.plans.warehouse import Warehouse, load_platinum, load_silver, now_seconds
 from flightrisk.schemas import LOG_TABLES
 from flightrisk.session import shared_dir
@@ -319,7 +320,6 @@ def upsert_incident_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse of the same source is left as loaded.  The new silver version is
     published only once the merged table is completely written.
     """
-    from flightrisk.plans.merge import merge_incident_batch
     wh = Warehouse(spark, warehouse_root(spark, source_dir) + "-merge")
     load_silver(wh, SourceTables(spark, source_dir))
     updates = _raw(spark, source_dir, "incident_report_updates")["incident_report_updates"]
@@ -328,14 +328,6 @@ def upsert_incident_updates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- approximate, graph, text
 
-def _fact_job(fn):
-    def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return fn(_star(spark, source_dir))
-    job.__name__ = fn.__name__
-    job.__doc__ = fn.__doc__
-    return job
-
-
 def _incident_job(fn):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         return fn(_silver(spark, source_dir)["IncidentReports"])
@@ -344,9 +336,9 @@ def _incident_job(fn):
     return job
 
 
-approx_aircraft_per_operator = _fact_job(approx.approx_aircraft_per_operator)
-approx_casualty_quantiles = _fact_job(approx.approx_casualty_quantiles)
-heavy_hitter_airports = _fact_job(approx.heavy_hitter_airports)
+approx_aircraft_per_operator = _view(approx.approx_aircraft_per_operator)
+approx_casualty_quantiles = _view(approx.approx_casualty_quantiles)
+heavy_hitter_airports = _view(approx.heavy_hitter_airports)
 incident_occurrence_linking = _incident_job(linking.incident_occurrence_linking)
 narrative_near_duplicates = _incident_job(text.narrative_near_duplicates)
 narrative_topics = _incident_job(text.narrative_topics)
