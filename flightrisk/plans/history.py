@@ -92,7 +92,8 @@ def stalled_runs(runs: DataFrame, steps: DataFrame, as_of=None, threshold_hours:
     """
     if as_of is None:
         as_of = runs.agg(F.max("StartTime")).first()[0]
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    # passed as text so no time zone of the Python process or session applies
+    as_of_col = F.lit(str(as_of)).cast("timestamp_ntz")
     ms_open = F.timestamp_diff("MILLISECOND", F.col("StartTime"), as_of_col)
     open_runs = runs.where((F.col("RunStatus") == "Running")
                            & (ms_open >= threshold_hours * 3_600_000))
