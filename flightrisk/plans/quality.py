@@ -23,7 +23,7 @@ LOG_KEYS = {"run_log": "RunId", "step_log": "StepLogId", "step_table_count_log":
 
 # ----------------------------------------------------------------------------- bronze
 
-def _bronze_counters(table: str, df: DataFrame) -> DataFrame:
+def bronze_row_checks(table: str, df: DataFrame) -> DataFrame:
     """Row count, blank and conversion counters of one raw table in one pass."""
     key = BRONZE_KEYS[table]
     checks = [("ROW_COUNT", F.count(F.lit(1))),
@@ -52,7 +52,7 @@ def _bronze_counters(table: str, df: DataFrame) -> DataFrame:
         F.lit(f"bronze.{table}").alias("TableName"), "CheckName", "IssueCount")
 
 
-def _bronze_duplicates(table: str, df: DataFrame) -> DataFrame:
+def bronze_duplicate_keys(table: str, df: DataFrame) -> DataFrame:
     """Distinct non-blank keys (trailing spaces and case ignored) on two or more rows."""
     key = BRONZE_KEYS[table]
     folded = df.where(~cl.is_blank(key)).groupBy(cl.fold_key(key).alias("k")).count()
@@ -65,8 +65,8 @@ def bronze_quality_report(raw: dict[str, DataFrame]) -> DataFrame:
     """Nineteen informational counts over the four raw tables, sorted by table and check."""
     parts = []
     for table in BRONZE_KEYS:
-        parts.append(_bronze_counters(table, raw[table]))
-        parts.append(_bronze_duplicates(table, raw[table]))
+        parts.append(bronze_row_checks(table, raw[table]))
+        parts.append(bronze_duplicate_keys(table, raw[table]))
     return union_all(parts).orderBy("TableName", "CheckName")
 
 
