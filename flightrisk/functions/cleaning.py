@@ -139,11 +139,23 @@ def event_date(c: ColumnLike) -> Column:
 
 
 def record_time(c: ColumnLike, formats: list[str]) -> Column:
-    """Parse a source record time with the first matching format, else NULL."""
-    parsed = [F.try_to_timestamp(_c(c), F.lit(fmt)) for fmt in formats]
+    """Parse a source record time with the first matching format, else NULL.
+
+    The result is a zone-less ``timestamp_ntz``, so the order of record times
+    never depends on the session time zone (no daylight-saving gaps).  The
+    ``try_`` parse decides validity, so unreadable text gives NULL even under
+    ANSI mode.
+    """
+    parsed = [F.when(F.try_to_timestamp(_c(c), F.lit(fmt)).isNotNull(),
+                     F.to_timestamp_ntz(_c(c), F.lit(fmt))) for fmt in formats]
     return parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
 
 
+def seconds_since_epoch(ts: Column) -> Column:
+    """Whole seconds of a ``timestamp_ntz`` since 1970-01-01 00:00:00 (zone-less)."""
+    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+
+
 def fold_key(c: ColumnLike) -> Column:
     """Key comparison that ignores case and trailing spaces."""
     return F.upper(F.rtrim(_c(c)))

@@ -119,8 +119,8 @@ def winners_stream(stream: DataFrame) -> DataFrame:
     prepared = stream.where(~cl.is_blank("incident_id")).select(
         cl.code("incident_id").alias("_key"), *RAW,
         cl.fold_key("incident_id").alias("_fold"),
-        F.unix_micros(F.to_timestamp(
-            cl.record_time("created_at", cl.INCIDENT_CREATED_FORMATS))).alias("_ts"))
+        cl.seconds_since_epoch(
+            cl.record_time("created_at", cl.INCIDENT_CREATED_FORMATS)).alias("_ts"))
     return prepared.groupBy("_key").applyInPandasWithState(
         choose_rows, OUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 

@@ -84,3 +84,15 @@ def test_text_and_code_trim_spaces_only(spark):
     df = spark.createDataFrame([(" ab\t ",), ("   ",), (None,)], "v string")
     got = [tuple(r) for r in df.select(cl.text("v"), cl.code("v"), cl.is_blank("v")).collect()]
     assert got == [("ab\t", "AB\t", False), (None, None, True), (None, None, True)]
+
+
+def test_record_time_is_zone_less(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([("3/10/2024 2:30",), ("junk",)], "v string")
+        got = [r[0] for r in df.select(
+            cl.record_time("v", cl.INCIDENT_CREATED_FORMATS).cast("string")).collect()]
+        assert got == ["2024-03-10 02:30:00", None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
