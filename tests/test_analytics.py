@@ -113,3 +113,16 @@ def test_narrative_topics_assign_one_described_topic_per_narrative(spark, sf_sma
     assert len(ids) >= 0.9 * len(narrated)
     assert {r["TopicId"] for r in rows} <= set(range(4))
     assert all(0.0 < r["TopicWeight"] <= 1.0 and r["TopicTerms"] for r in rows)
+
+
+def test_linking_handles_a_long_chain(spark):
+    from flightrisk.plans.linking import incident_occurrence_linking
+    import datetime as dt
+    # invented reports: report k shares an aircraft with k+1 or a flight with k+1, same day
+    n = 300
+    rows = [(f"I{k:04d}", dt.date(2024, 1, 1), f"R{k // 2}", f"F{(k + 1) // 2}") for k in range(n)]
+    rows.append(("Z0001", dt.date(2024, 1, 2), "R0", "F0"))
+    df = spark.createDataFrame(rows, "IncidentId string, EventDate date, AircraftRegistration string, FlightNumber string")
+    out = {r[0]: (r[1], r[2]) for r in incident_occurrence_linking(df).collect()}
+    assert all(out[f"I{k:04d}"] == ("I0000", n) for k in range(n))
+    assert out["Z0001"] == ("Z0001", 1)
