@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,32 +59,35 @@ RISK_DELTAS = ["IncidentCount", "TotalInjuries", "TotalFatalities", "InjuryIncid
                "UnknownSeverityIncidentCount"]
 
 
-def _value(v):
-    if v is None:
+OUT_COLS = [f.name for f in OUT_SCHEMA.fields]
+_IDX = {c: i for i, c in enumerate(STATE_COLS)}
+_FOLD, _TS = _IDX["_fold"], _IDX["_ts"]
+_TAIL = [_IDX[c] for c in OTHERS + ["incident_id", "created_at"]]
+_NRAW = len(RAW)
+
+
+def _clean(v):
+    """pandas missing values (None or NaN) as None; record seconds as int."""
+    if v is None or v != v:
         return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
     return v
 
 
-def prefer(a: dict, b: dict) -> bool:
+def prefer(a: tuple, b: tuple) -> bool:
     """True when raw row ``a`` is preferred over ``b`` by the silver choice order.
 
-    ``_fold`` is upper(rtrim(raw id)) and ``_ts`` the parsed record time, both
-    computed by Spark before the rows reach Python.
+    Rows are tuples in ``STATE_COLS`` order; ``_fold`` is upper(rtrim(raw id))
+    and ``_ts`` the parsed record time in seconds, both computed by Spark.
     """
-    if a["_fold"] != b["_fold"]:
-        return a["_fold"] > b["_fold"]
-    ta, tb = a["_ts"], b["_ts"]
+    if a[_FOLD] != b[_FOLD]:
+        return a[_FOLD] > b[_FOLD]
+    ta, tb = a[_TS], b[_TS]
     if ta != tb:
         if ta is None or tb is None:
             return tb is None
         return ta > tb
-    for c in OTHERS + ["incident_id", "created_at"]:
-        va, vb = a[c], b[c]
+    for i in _TAIL:
+        va, vb = a[i], b[i]
         if va != vb:
             if va is None or vb is None:
                 return vb is None
@@ -93,25 +97,22 @@ def prefer(a: dict, b: dict) -> bool:
 
 def choose_rows(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Fold this batch's rows of one incident into its current winner."""
-    prev = dict(zip(STATE_COLS, state.get)) if state.exists else None
-    if prev is not None:
-        prev = {k: _value(v) for k, v in prev.items()}
+    prev = tuple(_clean(v) for v in state.get) if state.exists else None
     best = prev
     for pdf in batches:
-        for row in pdf[STATE_COLS].to_dict("records"):
-            row = {k: _value(v) for k, v in row.items()}
-            if row["_ts"] is not None:
-                row["_ts"] = int(row["_ts"])
+        for row in zip(*[pdf[c].tolist() for c in STATE_COLS]):
+            row = tuple(_clean(v) for v in row)
+            if row[_TS] is not None:
+                row = row[:_TS] + (int(row[_TS]),) + row[_TS + 1:]
             if best is None or prefer(row, best):
                 best = row
     if best is prev:
         return
-    state.update(tuple(best[c] for c in RAW + ["_fold", "_ts"]))
-    out = {"_key": [key[0]]}
-    out.update({f"n_{c}": [best[c]] for c in RAW})
-    out["has_prev"] = [prev is not None]
-    out.update({f"o_{c}": [prev[c] if prev else None] for c in RAW})
-    yield pd.DataFrame(out)
+    state.update(best)
+    old = prev[:_NRAW] if prev is not None else (None,) * _NRAW
+    out = np.empty((1, len(OUT_COLS)), dtype=object)
+    out[0, :] = (key[0], *best[:_NRAW], prev is not None, *old)
+    yield pd.DataFrame(out, columns=OUT_COLS)
 
 
 def winners_stream(stream: DataFrame) -> DataFrame:
