@@ -21,6 +21,7 @@ skips nor repeats input.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,11 +48,11 @@ OTHERS = [c for c in RAW if c not in ("incident_id", "created_at")]
 
 STATE_SCHEMA = StructType([StructField(c, StringType()) for c in RAW + ["_fold"]]
                           + [StructField("_ts", LongType())])
-OUT_SCHEMA = StructType(
-    [StructField("_key", StringType())]
-    + [StructField(f"n_{c}", StringType()) for c in RAW]
-    + [StructField("has_prev", BooleanType())]
-    + [StructField(f"o_{c}", StringType()) for c in RAW])
+# The stateful step emits the new and the replaced raw row, each packed as a
+# JSON array of the raw values (NULLs kept), so every group yields a narrow
+# four-column frame; the rows are unpacked on the JVM with from_json.
+OUT_SCHEMA = StructType([StructField("_key", StringType()), StructField("n_row", StringType()),
+                         StructField("has_prev", BooleanType()), StructField("o_row", StringType())])
 
 RISK_DELTAS = ["IncidentCount", "TotalInjuries", "TotalFatalities", "InjuryIncidentCount",
                "FatalIncidentCount", "CasualtyIncidentCount",
@@ -109,9 +110,9 @@ def choose_rows(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
     if best is prev:
         return
     state.update(best)
-    old = prev[:_NRAW] if prev is not None else (None,) * _NRAW
-    out = np.empty((1, len(OUT_COLS)), dtype=object)
-    out[0, :] = (key[0], *best[:_NRAW], prev is not None, *old)
+    out = np.empty((1, 4), dtype=object)
+    out[0, :] = (key[0], json.dumps(best[:_NRAW]), prev is not None,
+                 json.dumps(prev[:_NRAW]) if prev is not None else None)
     yield pd.DataFrame(out, columns=OUT_COLS)
 
 
@@ -133,7 +134,9 @@ def _silver_rows(raw_rows: DataFrame, aircraft: DataFrame, load_time: str) -> Da
 
 
 def _side(batch: DataFrame, prefix: str) -> DataFrame:
-    return batch.select(*[F.col(f"{prefix}{c}").alias(c) for c in RAW])
+    """The raw columns of the new (``n_``) or replaced (``o_``) row of each change."""
+    values = F.from_json(F.col(f"{prefix}row"), "array<string>")
+    return batch.select(*[F.element_at(values, i + 1).alias(c) for i, c in enumerate(RAW)])
 
 
 def _risk_terms(silver_rows: DataFrame, sign: int, operators: DataFrame) -> DataFrame:
