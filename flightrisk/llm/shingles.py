@@ -3,28 +3,15 @@
 from __future__ import annotations
 
 import numpy as np
-import xxhash
 
 SHINGLE_WORDS = 5
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
-_CACHED_WORDS = 1_000_000
+_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_PIECE = 1 << 20
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _WordHashes(dict):
-    """Hash of each word seen; emptied when full, so that memory stays bounded."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_hashes = _WordHashes()
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit values whose output bits all depend on all input bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -32,6 +19,28 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def word_hashes(data: bytes) -> np.ndarray:
+    """A 64-bit hash for each run of anything but ASCII white space.
+
+    It sums a random-looking value for each byte and its place in the word.
+    """
+    found = []
+    start = 0
+    while start < len(data):
+        cut = data.find(b" ", start + _PIECE) if len(data) - start > _PIECE else -1
+        end = len(data) if cut < 0 else cut
+        piece = np.frombuffer(b" %b " % data[start:end], np.uint8)
+        space = _SPACE[piece]
+        edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+        starts, lengths = edges[::2], edges[1::2] - edges[::2]
+        if len(starts):
+            first = np.cumsum(lengths) - lengths
+            place = np.arange(first[-1] + lengths[-1], dtype=np.uint64) - np.repeat(first, lengths).astype(np.uint64)
+            found.append(np.add.reduceat(mix((place + np.uint64(1) << np.uint64(8)) | piece[~space]), first))
+        start = end
+    return np.concatenate(found) if found else np.empty(0, np.uint64)
+
+
 def shingle_set(text: str | None) -> np.ndarray:
     """Sorted distinct hashes of the text's five-word shingles.
 
@@ -39,15 +48,14 @@ def shingle_set(text: str | None) -> np.ndarray:
     text of fewer than five words has its whole sequence as one shingle; without
     words, or for None, the set is empty.
     """
-    words = text.encode("utf-8", "surrogatepass").translate(_LOWER).split() if text else ()
-    if not words:
-        return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
-    size = min(len(words), SHINGLE_WORDS)
-    out = np.full(len(words) - size + 1, size, np.uint64)
+    hashes = word_hashes((text or "").encode("utf-8", "surrogatepass").translate(_LOWER))
+    if not len(hashes):
+        return hashes
+    size = min(len(hashes), SHINGLE_WORDS)
+    out = np.full(len(hashes) - size + 1, size, np.uint64)
     for i in range(size):
-        out = mix(out + hashes[i:len(words) - size + i + 1] + _GOLDEN)
-    return np.unique(out)
+        out = out * _GOLDEN + hashes[i:len(hashes) - size + i + 1]
+    return np.unique(mix(out))
 
 
 def superminhash(elements: np.ndarray, slots: int) -> np.ndarray:
@@ -70,7 +78,7 @@ def superminhash(elements: np.ndarray, slots: int) -> np.ndarray:
             slot = first = pick
         else:
             if order is None:  # positions after the swap of the first rank
-                order = np.tile(np.arange(slots, dtype=np.int32), (len(elements), 1))
+                order = np.tile(np.arange(slots, dtype=np.min_scalar_type(slots)), (len(elements), 1))
                 order[rows, first] = 0
             slot = order[rows, pick]
             order[rows, pick] = order[:, rank]
