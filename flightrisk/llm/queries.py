@@ -5,15 +5,69 @@ Every function takes (spark, folder of Parquet tables) and covers the whole tabl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from flightrisk.llm import toxicity
+from flightrisk.llm.bpe import bpe_functions
+from flightrisk.llm.language_id import learn_profiles
 from flightrisk.llm.near_duplicates import near_duplicates
+from flightrisk.llm.scratch import Scratch
+from flightrisk.llm.token_files import read_token_files, write_token_files
+
+END_OF_DOCUMENT = 2
+TOXIC_FROM = 0.7
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def held_out(doc_id: Column | str = "doc_id") -> Column:
+    """True for the third of all documents from which the classifiers don't learn."""
+    text = F.coalesce(F.col(doc_id).cast("string"), F.lit(""))
+    return F.crc32(text) % 3 == 1
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learned from two thirds of them."""
+    docs = table(spark, folder, "documents")
+    profiles = learn_profiles(docs.where(~held_out()))
+    return (docs.select("doc_id", held_out().alias("held_out"), profiles.predict("text").alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is toxic, learned from labels of two thirds of them."""
+    docs = table(spark, folder, "documents")
+    model = toxicity.train(docs, table(spark, folder, "labels").where(~held_out()))
+    return (docs.select("doc_id", held_out().alias("held_out"), model.score("text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int")))
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of each document in token files just written and read back."""
+    files = Scratch(spark, "token-files").path("corpus")
+    write_token_files(table(spark, folder, "documents"), tokenizer_file(), files, END_OF_DOCUMENT)
+    return read_token_files(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of each document's token ids, and digest of the text they decode to."""
+    encode, decode = bpe_functions(spark, tokenizer_file())
+    ids = table(spark, folder, "documents").select("doc_id", encode("text").alias("ids"))
+    return ids.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(decode("ids"), 256).alias("decoded_sha256"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Component and kept document for all texts that share 85 % of their shingles."""
     return near_duplicates(table(spark, folder, "documents"), percent=85)
