@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from flightrisk.llm.pretokens import ChunkCache, chunks
+from flightrisk.llm.pretokens import ChunkedEncoder
 
 # How byte-level vocabularies split a text before merging.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -59,7 +59,7 @@ class BytePairCodec:
         self._added = {content: np.array([i], np.int32).tobytes() for content, i in added.items()}
         longest_first = sorted(added, key=len, reverse=True)
         self._split_added = re.compile(f"({'|'.join(map(re.escape, longest_first))})").split if added else None
-        self._cache = ChunkCache(self._encode_chunk)
+        self._encode_text = ChunkedEncoder(self._encode_chunk)
 
     def _encode_chunk(self, chunk: str) -> bytes:
         ids: list[int] = []
@@ -106,11 +106,7 @@ class BytePairCodec:
         """Token ids as little-endian 32-bit integers; None counts as empty."""
         out = []
         for i, part in enumerate(self._split_added(text or "") if self._split_added else [text or ""]):
-            if i % 2:
-                out.append(self._added[part])
-            else:
-                for some in chunks(part):
-                    out.append(b"".join(map(self._cache.__getitem__, some)))
+            out.append(self._added[part] if i % 2 else self._encode_text(part))
         return b"".join(out)
 
     def decode(self, ids: list[int]) -> str:

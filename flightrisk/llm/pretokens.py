@@ -1,44 +1,63 @@
 """Cutting a text where a byte-level tokenizer never joins, so that pieces can be cached.
 
 Byte-level tokenizers split a text into words (with one leading space), numbers, signs
-and runs of white space before they merge anything.  A run of anything but white space,
-with the space before it, therefore has the same ids wherever it stands.
+and runs of white space before they merge anything.  They always cut before a space that
+follows or precedes anything but white space.  What lies between two such cuts therefore
+has the same ids wherever it stands.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable
 
 # White space as Unicode defines it; Python's own \s also takes the separators 1C-1F.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 _CUT = re.compile(f"(?<=[^{SPACE}]) (?=[^{SPACE}])")
+_SPACE_AMID_SPACE = re.compile(f"[{SPACE}] (?![^{SPACE}])")
 _PIECE = 1 << 20
-_CACHED_CHUNKS = 400_000
+_CACHED_CHUNKS = 500_000
 _LONGEST_CACHED = 100
 
 
-def chunks(text: str) -> Iterator[list[str]]:
-    """The chunks of a text in order, as lists of about a million characters each."""
-    start = 0
-    while len(text) - start > _PIECE and (cut := _CUT.search(text, start + _PIECE)):
-        yield _CHUNK.findall(text, start, cut.start())
-        start = cut.start()
-    yield _CHUNK.findall(text, start) if start else _CHUNK.findall(text)
+class _Cache(dict):
+    """Ids of chunks.  When full it keeps what it held as a second rank, and drops that rank."""
 
-
-class ChunkCache(dict):
-    """Ids of the chunks seen, as bytes; emptied when full, so that memory stays bounded."""
-
-    def __init__(self, encode):
+    def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
         self._encode = encode
+        self._older: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = self._encode(chunk)
+        ids = self._older.get(chunk)
+        if ids is None:
+            ids = self._encode(chunk)
         if len(chunk) <= _LONGEST_CACHED:
             if len(self) >= _CACHED_CHUNKS:
+                self._older = dict(self)
                 self.clear()
             self[chunk] = ids
         return ids
+
+
+class ChunkedEncoder:
+    """Encodes whole texts with a function for chunks, whose results it remembers."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self._encode = encode
+        self._after_space = _Cache(lambda chunk: encode(" " + chunk))
+
+    def _piece(self, text: str) -> list[bytes]:
+        if _SPACE_AMID_SPACE.search(text):
+            return [self._after_space[c[1:]] if c[0] == " " else self._encode(c) for c in _CHUNK.findall(text)]
+        first, *rest = text.split(" ")
+        return [self._encode(first), *map(self._after_space.__getitem__, rest)]
+
+    def __call__(self, text: str) -> bytes:
+        """Ids of the whole text, taken in pieces of about a million characters."""
+        out, start = [], 0
+        while len(text) - start > _PIECE and (cut := _CUT.search(text, start + _PIECE)):
+            out += self._piece(text[start:cut.start()])
+            start = cut.start()
+        return b"".join(out + self._piece(text[start:]))

@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from flightrisk.llm import toxicity
 from flightrisk.llm.bpe import bpe_functions
+from flightrisk.llm.chats import as_trees, format_conversations, parse_conversations
+from flightrisk.llm.contamination import contamination
 from flightrisk.llm.language_id import learn_profiles
 from flightrisk.llm.near_duplicates import near_duplicates
+from flightrisk.llm.nearest import nearest_neighbours
 from flightrisk.llm.scratch import Scratch
 from flightrisk.llm.token_files import read_token_files, write_token_files
+from flightrisk.llm.web_archives import read_archives, write_archives
 
 END_OF_DOCUMENT = 2
 TOXIC_FROM = 0.7
@@ -71,3 +75,52 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Component and kept document for all texts that share 85 % of their shingles."""
     return near_duplicates(table(spark, folder, "documents"), percent=85)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Payload size and digest of each page in WARC files just written and read back.
+
+    A revisit has no payload of its own; its figures are those of the record it refers to.
+    """
+    scratch = Scratch(spark, "archives")
+    write_archives(table(spark, folder, "pages"), scratch.path("warc"))
+    page = lambda column: F.regexp_extract(column, "^<urn:page:(.*)>$", 1)
+    records = scratch.keep(read_archives(spark, scratch.path("warc")).select(
+        page("record_id").alias("page"), "record_type", page("refers_to").alias("refers_to"),
+        F.length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")), "records")
+    originals = records.where("record_type = 'response'").select(
+        F.col("page").alias("refers_to"), F.col("payload_bytes").alias("bytes"), F.col("payload_digest").alias("digest"))
+    revisits = records.where("record_type = 'revisit'").join(originals.dropDuplicates(["refers_to"]), "refers_to").select(
+        "page", F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"), "record_type", "refers_to")
+    return (records.where("record_type = 'response'")
+            .select("page", "payload_bytes", "payload_digest", "record_type", F.lit(None).cast("string").alias("refers_to"))
+            .union(revisits).select(F.expr("try_cast(page as long)").alias("page_id"), "payload_bytes", "payload_digest",
+                                    "record_type", F.expr("try_cast(refers_to as long)").alias("refers_to")))
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Digests of every conversation (conv_id, turn, role, text), read back from its formatted text."""
+    scratch = Scratch(conversations.sparkSession, "conversations")
+    stored = scratch.keep(format_conversations(as_trees(conversations)), "formatted")
+    read = parse_conversations(stored.withColumn("leaf", F.struct("leaf", F.length("formatted").alias("chars"))))
+    learned = F.array_join("learned", "")
+    return read.select(
+        F.col("tree").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), ""), 256)
+        .alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
+        F.col("leaf.chars").cast("long").alias("formatted_chars"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that lie in passages of the benchmark, and the items concerned."""
+    found = contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    names = F.array_sort(F.col("item_ids").cast("array<string>"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", names), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors found for every fiftieth one."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)

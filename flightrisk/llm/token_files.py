@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from flightrisk.llm.pretokens import ChunkCache, chunks
+from flightrisk.llm.pretokens import ChunkedEncoder
 
 BLOCK_IDS = 1 << 16
 
@@ -60,16 +60,21 @@ class LibraryEncoder:
         self._added = [t["content"] for t in spec["added_tokens"]]
         self._separable = (before.get("type") == "ByteLevel" and before.get("use_regex", True)
                            and not before.get("add_prefix_space") and not spec["normalizer"])
-        self._cache = ChunkCache(self._ids)
+        self._encode_text = ChunkedEncoder(self._chunk)
 
     def _ids(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _chunk(self, text: str) -> bytes:
+        """The library's own steps for a chunk without added tokens, less its record of offsets."""
+        words = self._tokenizer.pre_tokenizer.pre_tokenize_str(text)
+        return np.array([t.id for word, _ in words for t in self._tokenizer.model.tokenize(word)], "<u4").tobytes()
+
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         if not self._separable or any(token in text for token in self._added):
             return self._ids(text)
-        return b"".join(b"".join(map(self._cache.__getitem__, some)) for some in chunks(text))
+        return self._encode_text(text)
 
 
 @lru_cache(maxsize=2)
