@@ -67,12 +67,13 @@ def best_paths(messages: DataFrame, paths: int = 1) -> DataFrame:
     top = Window.partitionBy("t").orderBy(F.desc("total"), F.desc("depth"), "node")
     way = (leaves.join(rise.where("up is null"), ["t", "node"]).withColumn("place", F.row_number().over(top))
            .where(F.col("place") <= paths).select("t", F.col("node").alias("leaf"), "node"))
-    for level in levels[:-1]:  # the ancestors 1, 2, 4, ... steps up, of all found so far
+    way = scratch.keep(way, "way-0")
+    for i, level in enumerate(levels[:-1]):  # the ancestors 1, 2, 4, ... steps up, of all found so far
         higher = way.join(level.where("up is not null").select("t", "node", "up"), ["t", "node"]).select(
             "t", "leaf", F.col("up").alias("node"))
-        way = way.union(higher)
+        way = scratch.keep(way.union(higher), f"way-{i + 1}")
     out = scratch.keep(way.join(rise, ["t", "node"]).select("tree", "leaf", F.col("depth").alias("position"), "node"), "ways")
-    scratch.drop(*(f"rise-{i}" for i in range(len(levels))))
+    scratch.drop(*(f"rise-{i}" for i in range(len(levels))), *(f"way-{i}" for i in range(len(levels))))
     return out
 
 

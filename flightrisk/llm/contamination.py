@@ -20,9 +20,7 @@ from flightrisk.llm.scratch import Scratch
 
 WINDOW = 10
 GRAM = 5
-# The low bits of a hash make room for a group's place in its window.
 PLACES = WINDOW - GRAM + 1
-PLACE_MASK = 7
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -38,17 +36,15 @@ def words(text: Column | str) -> Column:
 
 def _fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
     """(keys, at, hash) for the winnowed groups of ``texts`` (keys, words)."""
-    groups = F.expr(f"transform(sequence(1, size(words) - {GRAM - 1}), "
-                    f"i -> xxhash64(slice(words, i, {GRAM})) & ~{PLACE_MASK})")
-    least = ", ".join(f"groups[i + {p}] | {p}" for p in range(PLACES))
-    lowest = F.expr(f"transform(sequence(0, size(groups) - {PLACES}), i -> least({least}))")
-    # a window adds a fingerprint unless its lowest group is the one of the window before
-    new = F.expr(f"filter(sequence(0, size(lowest) - 1), i -> i = 0 or "
-                 f"(lowest[i - 1] & {PLACE_MASK}) != (lowest[i] & {PLACE_MASK}) + 1)")
+    groups = F.expr(f"transform(sequence(1, size(words) - {GRAM - 1}), i -> xxhash64(slice(words, i, {GRAM})))")
+    lowest = F.expr(f"transform(sequence(1, size(groups) - {PLACES - 1}), i -> array_min(slice(groups, i, {PLACES})))")
+    # a window adds a fingerprint unless its first lowest group is that of the window before
+    new = F.expr("filter(sequence(0, size(lowest) - 1), "
+                 "i -> i = 0 or lowest[i - 1] != lowest[i] or groups[i - 1] = lowest[i - 1])")
     return (texts.where(F.size("words") >= WINDOW).select(*keys, groups.alias("groups"))
-            .select(*keys, lowest.alias("lowest")).select(*keys, "lowest", F.explode(new).alias("i"))
-            .select(*keys, F.expr(f"i + cast(lowest[i] & {PLACE_MASK} as int)").alias("at"),
-                    F.expr(f"lowest[i] & ~{PLACE_MASK}").alias("hash")))
+            .select(*keys, "groups", lowest.alias("lowest")).select(*keys, "groups", "lowest", F.explode(new).alias("i"))
+            .select(*keys, F.expr(f"i + cast(array_position(slice(groups, i + 1, {PLACES}), lowest[i]) as int) - 1").alias("at"),
+                    F.expr("lowest[i]").alias("hash")))
 
 
 def contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
@@ -95,13 +91,16 @@ def contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
     covered = F.expr("""aggregate(array_sort(transform(met, m -> struct(m.start as start, m.start + m.length as stop))),
         struct(0 as stop, 0L as hit),
         (a, m) -> struct(greatest(a.stop, m.stop) as stop, a.hit + greatest(0, m.stop - greatest(a.stop, m.start)) as hit)).hit""")
-    found = (docs.join(met, docs["doc_id"].eqNullSafe(met["doc_id"])).select(docs["doc_id"], words("text").alias("words"), "met")
+    # the ids alone are small enough to be sent to all tasks, so that only texts with hits move
+    hit_ids = scratch.keep(met.select(F.col("doc_id").alias("hit_id")), "hit-ids")
+    touched = docs.join(hit_ids, docs["doc_id"].eqNullSafe(hit_ids["hit_id"]), "left_semi")
+    found = (touched.join(met, touched["doc_id"].eqNullSafe(met["doc_id"])).select(touched["doc_id"], words("text").alias("words"), "met")
              .select("doc_id", agree.alias("met")).where(F.size("met") > 0)
              .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("met"))).alias("met"))
              .select(F.col("doc_id").alias("hit_id"), covered.alias("n_hit"),
                      F.array_sort(F.array_distinct(F.col("met.item_id"))).alias("item_ids")))
     found = scratch.keep(found, "found")
-    scratch.drop("items", "marks", "windows", "met")
+    scratch.drop("items", "marks", "windows", "met", "hit-ids")
     none = F.array().cast(found.schema["item_ids"].dataType)
     return (docs.select("doc_id", F.size(words("text")).cast("long").alias("n_words"))
             .join(found, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left")

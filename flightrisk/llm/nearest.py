@@ -23,11 +23,11 @@ DIRECTIONS = 60
 # so it reaches 70 % of the windows in 99 of 100 cases.
 HALF_WIDTH = 1.35
 THRESHOLD = 0.7
-FIRST_RADIUS = 0.2
-GROWTH = 1.15
+FIRST_RADIUS = 0.3
+GROWTH = 1.25
 
-VECTORS_PER_BLOCK = 20_000
-QUERIES_PER_BLOCK = 2_000
+VECTORS_PER_BLOCK = 100_000
+QUERIES_PER_BLOCK = 500
 
 
 class CollisionIndex:

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightrisk.llm import toxicity
+from flightrisk.llm import personal_data, toxicity
 from flightrisk.llm.bpe import bpe_functions
 from flightrisk.llm.chats import as_trees, format_conversations, parse_conversations
 from flightrisk.llm.contamination import contamination
@@ -124,3 +124,19 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors found for every fiftieth one."""
     vectors = table(spark, folder, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places (kind:start:stop) of the personal data in each document."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.personal_data(docs, personal_data.train(docs))
+
+    def named(kind: str) -> Column:
+        return F.transform(kind, lambda s: F.concat_ws(":", F.lit(kind), s["start"].cast("string"), s["stop"].cast("string")))
+
+    def places(kinds: tuple[str, ...]) -> Column:
+        return F.array_join(F.concat(*map(named, kinds)), ",")
+
+    return found.select("doc_id", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in personal_data.BASE_KINDS),
+                        F.sha2(places(personal_data.BASE_KINDS), 256).alias("base_sha256"),
+                        places(personal_data.KINDS).alias("spans"))

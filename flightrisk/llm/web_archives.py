@@ -24,6 +24,7 @@ SPLIT_BYTES = 16 << 20
 LEAST_REVISIT_BYTES = 1000
 
 _LONGEST_HEADER = 1 << 16
+_READ = 1 << 22
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]+\r\n)+)\r\n")
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -95,17 +96,28 @@ def _exits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, at, stop in zip(batch["path"], batch["at"], batch["stop"]):
+            found, held = [], 0
             with _open(path) as file:
+                data, start = b"", at  # a window on the file, moved on when a record isn't inside
                 while at < stop:
-                    header = _HEADER.match(file.read_at(_LONGEST_HEADER, at))
-                    if header is None:
-                        raise ValueError(f"{path}: no WARC record at {at}")
-                    fields, length = _fields(header), _successor(header) - header.end() - 4
-                    yield pd.DataFrame({
-                        "path": [path], "offset": [at], "record_id": [fields.get("warc-record-id")],
-                        "record_type": [fields.get("warc-type")], "target_uri": [fields.get("warc-target-uri")],
-                        "refers_to": [fields.get("warc-refers-to")], "payload": [file.read_at(length, at + header.end())]})
-                    at += _successor(header)
+                    header = _HEADER.match(data, at - start)
+                    if header is None or _successor(header) > len(data):
+                        size = max(_READ, _successor(header) - header.start() if header else 0)
+                        data, start = file.read_at(size, at), at
+                        header = _HEADER.match(data)
+                        if header is None:
+                            raise ValueError(f"{path}: no WARC record at {at}")
+                        if _successor(header) > size:
+                            data = file.read_at(_successor(header), at)
+                    fields, after = _fields(header), _successor(header)
+                    found.append((path, at, fields.get("warc-record-id"), fields.get("warc-type"),
+                                  fields.get("warc-target-uri"), fields.get("warc-refers-to"), data[header.end():after - 4]))
+                    held += after - header.end()
+                    at = start + after
+                    if held > _READ or at >= stop:
+                        yield pd.DataFrame(found, columns=["path", "offset", "record_id", "record_type",
+                                                           "target_uri", "refers_to", "payload"])
+                        found, held = [], 0
 
 
 def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
