@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -66,7 +67,7 @@ class BytePairCodec:
         for word in _WORDS.findall(chunk):
             parts = [self._byte_ids[b] for b in word.encode("utf-8", "surrogatepass")]
             ids += self.merge(parts) if len(parts) <= _SHORT else self.merge_long(parts)
-        return np.array(ids, np.int32).tobytes()
+        return array("i", ids).tobytes()
 
     def merge(self, parts: list[int]) -> list[int]:
         """Merge adjacent parts, always the leftmost pair of the lowest rank, by scanning."""

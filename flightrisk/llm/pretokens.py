@@ -17,7 +17,7 @@ _CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 _CUT = re.compile(f"(?<=[^{SPACE}]) (?=[^{SPACE}])")
 _SPACE_AMID_SPACE = re.compile(f"[{SPACE}] (?![^{SPACE}])")
 _PIECE = 1 << 20
-_CACHED_CHUNKS = 500_000
+_CACHED_CHUNKS = 200_000
 _LONGEST_CACHED = 100
 
 

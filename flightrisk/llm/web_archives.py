@@ -20,6 +20,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightrisk.llm.scratch import Scratch
+
 SPLIT_BYTES = 16 << 20
 LEAST_REVISIT_BYTES = 1000
 
@@ -42,6 +44,9 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     # only payloads that occur more than once, so that a unique page meets nothing
     keepers = (pages.where(F.col("bytes") >= LEAST_REVISIT_BYTES).groupBy("digest")
                .agg(F.max("page_id").alias("keeper"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    # stored, so that Spark knows its size and needn't move the pages if it is small
+    scratch = Scratch(pages.sparkSession, "archives")
+    keepers = scratch.keep(keepers, "keepers")
     revisit = F.col("keeper") != F.col("page_id")
 
     def line(name: str, value: Column | str) -> Column:
@@ -62,6 +67,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
         F.lit("\r\n"), F.when(revisit, "").otherwise(F.col("html")))
     # the two line breaks that end a record are what the writer puts after each row
     pages.join(keepers, "digest", "left").select(record).write.option("lineSep", "\r\n\r\n").text(folder)
+    scratch.drop("keepers")
 
 
 def _open(path: str):
