@@ -12,10 +12,11 @@ from pyspark.sql.types import DecimalType, IntegerType
 
 ColumnLike = Column | str
 
+# All patterns end in \z: $ would let a final line break pass.
 # Integer text: optional sign and digits only ('2.0' and '1e3' are rejected).
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 # Decimal text: optional sign, digits, at most one point.
-NUM_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+NUM_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 TRUE_TOKENS = ["1", "TRUE", "Y", "YES"]
 FALSE_TOKENS = ["0", "FALSE", "N", "NO"]
@@ -36,11 +37,11 @@ _H24 = r"(?:[01]?[0-9]|2[0-3])"
 _H12 = r"(?:0?[1-9]|1[0-2])"
 _MI = r"[0-5][0-9]"
 _YMD_DASH = (rf"^([0-9]{{4}})-([0-9]{{1,2}})-([0-9]{{1,2}})"
-             rf"(?: {_H24}:{_MI}(?::{_MI}(?:[.][0-9]+)?)?|T{_H24}:{_MI}:{_MI}(?:[.][0-9]+)?)?$")
-_YMD_SLASH = rf"^([0-9]{{4}})/([0-9]{{1,2}})/([0-9]{{1,2}})(?: {_H24}:{_MI}(?::{_MI})?)?$"
-_YMD_COMPACT = r"^([0-9]{4})([0-9]{2})([0-9]{2})$"
+             rf"(?: {_H24}:{_MI}(?::{_MI}(?:[.][0-9]+)?)?|T{_H24}:{_MI}:{_MI}(?:[.][0-9]+)?)?\z")
+_YMD_SLASH = rf"^([0-9]{{4}})/([0-9]{{1,2}})/([0-9]{{1,2}})(?: {_H24}:{_MI}(?::{_MI})?)?\z"
+_YMD_COMPACT = r"^([0-9]{4})([0-9]{2})([0-9]{2})\z"
 _MDY = (rf"^([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{4}})"
-        rf"(?: {_H24}:{_MI}(?::{_MI})?| {_H12}:{_MI}(?::{_MI})? [AaPp][Mm])?$")
+        rf"(?: {_H24}:{_MI}(?::{_MI})?| {_H12}:{_MI}(?::{_MI})? [AaPp][Mm])?\z")
 EVENT_DATE_PATTERNS = {"ymd_dash": _YMD_DASH, "ymd_slash": _YMD_SLASH,
                        "ymd_compact": _YMD_COMPACT, "mdy": _MDY}
 

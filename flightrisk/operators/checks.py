@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
-from flightrisk.operators.joins import sized_broadcast
 
 
 def key_text(c: Column, data_type, fold: bool = True) -> Column:
@@ -71,7 +70,7 @@ def orphans_many(pairs: list[tuple[str, DataFrame, str, DataFrame, str]]) -> Dat
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """(KeyValue, IssueCount) for child values that are NULL or have no parent row."""
     values = child.groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("IssueCount"))
-    keys, _ = sized_broadcast(parent.select(F.col(parent_column).alias("_p")).distinct())
+    keys = parent.select(F.col(parent_column).alias("_p")).distinct()
     missing = values.join(keys, values["_v"] == keys["_p"], "left_anti")
     return missing.select(F.col("_v").cast("string").alias("KeyValue"), "IssueCount")
 

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from flightrisk.session import ensure_checkpoint_dir
 
 
-def min_label_components(edges: DataFrame, node: str, group: str,
-                         max_rounds: int = 100) -> DataFrame:
+def min_label_components(edges: DataFrame, node: str, group: str) -> DataFrame:
     """(node, label) where label is the smallest node id in the node's component.
 
     ``edges`` has one row per (node, group) membership; nodes without edges are
@@ -29,7 +28,7 @@ def min_label_components(edges: DataFrame, node: str, group: str,
     ensure_checkpoint_dir(spark)
     edges = edges.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct().checkpoint()
     labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         group_min = edges.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
         proposed = edges.join(group_min, "g").groupBy("n").agg(F.min("gl").alias("pl"))
         stepped = labels.join(proposed, "n", "left").select(
@@ -43,6 +42,4 @@ def min_label_components(edges: DataFrame, node: str, group: str,
         labels = updated.drop("old")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels.select(F.col("n").alias(node), "label")

@@ -1,45 +1,24 @@
-"""Lookups against tables whose size is checked before they are broadcast."""
+"""Lookups against tables with unique keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup side, in rows, that is shipped to every executor.  Bigger
-# sides are joined by shuffling both sides on the key instead.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads at most limit + 1 rows."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def sized_broadcast(df: DataFrame, limit: int | None = None) -> tuple[DataFrame, bool]:
-    """``df`` with a broadcast hint when its row count is within ``limit``.
-
-    ``limit`` defaults to ``BROADCAST_MAX_ROWS``, read at call time.
-    """
-    limit = BROADCAST_MAX_ROWS if limit is None else limit
-    if limit > 0 and row_count_at_most(df, limit):
-        return F.broadcast(df), True
-    return df, False
-
 
 def lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-           salt_col: str | None = None, limit: int | None = None) -> DataFrame:
+           salt_col: str | None = None) -> DataFrame:
     """Left outer equi-join of ``left`` to a lookup table with unique keys.
 
-    Every left row is kept once.  A small lookup is broadcast.  Otherwise both
-    sides are shuffled on the key; NULL left keys, which can never match, are
-    replaced by a value unique to the row (``salt_col``) so they spread over all
-    partitions instead of piling into one.  Hot non-NULL keys are split by the
+    Every left row is kept once.  Spark chooses the join by the size in bytes: a small
+    lookup is sent to all tasks, a large one shuffled with the left side.  For the latter,
+    NULL left keys, which can never match, are replaced by a value unique to the row
+    (``salt_col``), so that they spread over all partitions.  Hot keys are split by the
     adaptive skew-join rule.
     """
-    side, small = sized_broadcast(right, limit)
-    if small or salt_col is None:
-        return left.join(side, left[left_key] == side[right_key], "left")
+    if salt_col is None:
+        return left.join(right, left[left_key] == right[right_key], "left")
     jk = "_lookup_key"
     salted = left.withColumn(
         jk, F.coalesce(F.col(left_key), F.concat(F.lit("\u0000"), F.col(salt_col).cast("string"))))
-    return salted.join(side, salted[jk] == side[right_key], "left").drop(jk)
+    return salted.join(right, salted[jk] == right[right_key], "left").drop(jk)

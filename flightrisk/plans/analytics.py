@@ -18,7 +18,7 @@ Star = dict[str, DataFrame]
 
 
 def _casualties():
-    return zero_if_null(F.col("InjuriesCount")) + zero_if_null(F.col("FatalitiesCount"))
+    return zero_if_null(F.col("InjuriesCount").cast("long")) + zero_if_null(F.col("FatalitiesCount").cast("long"))
 
 
 def monthly_incident_trend(star: Star) -> DataFrame:
@@ -108,14 +108,16 @@ def manufacturer_risk(star: Star) -> DataFrame:
     """Per year and manufacturer (case-folded): incidents, airframes, fatal incidents, rate."""
     base = reports.dated_fact(star, "AircraftKey", severity=False)
     aircraft = star["DimAircraft"].select(F.col("AircraftKey").alias("_ak"), "Manufacturer")
-    joined = lookup(base, aircraft, "AircraftKey", "_ak")
+    # the fact is combined by airframe first, so that a key with many incidents joins as few rows
+    per_aircraft = base.groupBy("IncidentYear", "AircraftKey").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(has_fatalities(F.col("FatalitiesCount"))).alias("_f"),
+        F.sum(_casualties()).alias("_c"))
+    joined = lookup(per_aircraft, aircraft, "AircraftKey", "_ak")
     m = F.upper(F.trim(F.col("Manufacturer")))
     joined = joined.withColumn("Manufacturer", F.when(m != "UNKNOWN", m))
     agg = joined.groupBy("IncidentYear", "Manufacturer").agg(
-        F.count(F.lit(1)).alias("IncidentCount"),
-        F.count_distinct(F.when(F.col("AircraftKey") != -1, F.col("AircraftKey"))).alias("Airframes"),
-        F.count_if(has_fatalities(F.col("FatalitiesCount"))).alias("FatalIncidentCount"),
-        F.sum(_casualties()).cast("long").alias("TotalCasualties"))
+        F.sum("_n").alias("IncidentCount"), F.count_if(F.col("AircraftKey") != -1).alias("Airframes"),
+        F.sum("_f").alias("FatalIncidentCount"), F.sum("_c").alias("TotalCasualties"))
     return agg.select("IncidentYear", "Manufacturer", "IncidentCount", "Airframes",
                       "FatalIncidentCount", "TotalCasualties",
                       rounded_ratio(F.col("FatalIncidentCount"), F.col("IncidentCount"))

@@ -9,7 +9,7 @@ from flightrisk.functions import cleaning as cl
 from flightrisk.functions.risk import rounded_ratio
 from flightrisk.operators.checks import union_all
 from flightrisk.operators.dedupe import KEY, rejected_rows
-from flightrisk.operators.joins import lookup, sized_broadcast
+from flightrisk.operators.joins import lookup
 from flightrisk.plans import silver as sv
 
 CATEGORY_COLUMNS = ["EventType", "SeverityLevel", "PhaseOfFlight", "AircraftDamageLevel",
@@ -18,15 +18,19 @@ CATEGORY_COLUMNS = ["EventType", "SeverityLevel", "PhaseOfFlight", "AircraftDama
 
 def bronze_silver_reconciliation(raw: dict[str, DataFrame],
                                  silver_counts: dict[str, int]) -> DataFrame:
-    """Raw rows = blank-key rows + duplicates dropped + silver rows, per raw table."""
+    """Raw rows, rows with a blank key, rows that repeat a key, and silver rows, per raw table.
+
+    Each is counted by itself, so that a row lost on the way shows as a difference.
+    """
     parts = []
     for spec in sv.SPECS.values():
         counts = raw[spec.raw].agg(F.count(F.lit(1)).alias("RawRows"),
-                                   F.count_if(cl.is_blank(spec.key)).alias("BlankKeyRows"))
+                                   F.count_if(cl.is_blank(spec.key)).alias("BlankKeyRows"),
+                                   F.count_distinct(cl.code(spec.key)).alias("_keys"))
         silver_rows = F.lit(silver_counts[spec.name]).cast("long")
         parts.append(counts.select(
             F.lit(spec.raw).alias("TableName"), "RawRows", "BlankKeyRows",
-            (F.col("RawRows") - F.col("BlankKeyRows") - silver_rows).alias("DuplicateRowsDropped"),
+            (F.col("RawRows") - F.col("BlankKeyRows") - F.col("_keys")).alias("DuplicateRowsDropped"),
             silver_rows.alias("SilverRows")))
     return union_all(parts)
 
@@ -57,7 +61,7 @@ def unmatched_references(silver: dict[str, DataFrame]) -> DataFrame:
         used = (incidents.where(F.col(column).isNotNull())
                 .groupBy(F.col(column).alias("CodeValue"))
                 .agg(F.count(F.lit(1)).alias("IncidentCount")))
-        keys, _ = sized_broadcast(silver[master].select(F.col(key).alias("_k")))
+        keys = silver[master].select(F.col(key).alias("_k"))
         missing = used.join(keys, used["CodeValue"] == keys["_k"], "left_anti")
         parts.append(missing.select(F.lit(ref_type).alias("ReferenceType"), "CodeValue",
                                     "IncidentCount"))

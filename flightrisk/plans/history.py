@@ -91,9 +91,9 @@ def stalled_runs(runs: DataFrame, steps: DataFrame, as_of=None, threshold_hours:
     ``as_of`` defaults to the latest StartTime in the run log (one scalar).
     """
     if as_of is None:
-        as_of = runs.agg(F.max("StartTime")).first()[0]
-    # passed as text so no time zone of the Python process or session applies
-    as_of_col = F.lit(str(as_of)).cast("timestamp_ntz")
+        as_of = runs.agg(F.max("StartTime").cast("string")).first()[0]
+    # passed as text so no time zone of the Python process or session applies; NULL for an empty log
+    as_of_col = F.lit(None if as_of is None else str(as_of)).cast("timestamp_ntz")
     ms_open = F.timestamp_diff("MILLISECOND", F.col("StartTime"), as_of_col)
     open_runs = runs.where((F.col("RunStatus") == "Running")
                            & (ms_open >= threshold_hours * 3_600_000))
@@ -133,7 +133,7 @@ def layer_duration_stats(steps: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("Steps"),
         F.count_if(F.col("StepStatus") == "Failed").alias("FailedSteps"),
         F.count_if(F.col("StepStatus") == "Running").alias("RunningSteps"),
-        F.avg("DurationSeconds").cast("double").alias("AvgSeconds"),
+        F.avg(F.col("DurationSeconds").cast("double")).alias("AvgSeconds"),
         F.max("DurationSeconds").alias("MaxSeconds"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flightrisk.functions.risk import casualty_flags, mask_label
 from flightrisk.operators.aggregates import finish_risk, risk_aggregates
-from flightrisk.operators.joins import lookup, sized_broadcast
+from flightrisk.operators.joins import lookup
 
 Star = dict[str, DataFrame]
 
@@ -28,12 +28,12 @@ def dated_fact(star: Star, *columns: str, severity: bool = True) -> DataFrame:
     """
     fact = star["FactIncidents"].select("DateKey", "SeverityKey", "InjuriesCount",
                                         "FatalitiesCount", *columns)
-    dates, _ = sized_broadcast(star["DimDate"].select(F.col("DateKey").alias("_dk"),
-                                                      F.col("Year").alias("IncidentYear")))
+    dates = star["DimDate"].select(F.col("DateKey").alias("_dk"),
+                                    F.col("Year").alias("IncidentYear"))
     out = fact.join(dates, fact["DateKey"] == dates["_dk"], "left").drop("_dk")
     if severity:
-        sev, _ = sized_broadcast(star["DimSeverity"].select(F.col("SeverityKey").alias("_sk"),
-                                                            "SeverityLevel"))
+        sev = star["DimSeverity"].select(F.col("SeverityKey").alias("_sk"),
+                                        "SeverityLevel")
         out = out.join(sev, out["SeverityKey"] == sev["_sk"], "left").drop("_sk")
     return out
 

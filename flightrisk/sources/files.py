@@ -12,29 +12,31 @@ from pyspark.sql import DataFrame, SparkSession
 from flightrisk.schemas import raw_schema
 
 
-def scan_json_array(spark: SparkSession, path: str, table: str) -> DataFrame:
+def scan_json_array(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
     """One row per element of a top-level JSON array, named fields as text.
 
     Missing or null fields become NULL; other fields are ignored.  ``path`` may
-    be a file or a folder of files; each file is parsed whole.
+    be a file or a folder of files; each file is parsed whole, unless ``multi_line`` is
+    off for files with one object a line, which are read in parallel.
     """
     return (spark.read.schema(raw_schema(table))
-            .option("multiLine", True)
+            .option("multiLine", multi_line)
             .option("mode", "FAILFAST")
             .option("primitivesAsString", True)
             .json(path))
 
 
-def scan_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
     """Quoted CSV with a header: fields by position, all text, quotes doubled.
 
-    Empty fields become NULL; leading and trailing spaces are kept.
+    Empty fields become NULL; leading and trailing spaces are kept.  With ``multi_line``
+    off, fields can't hold line breaks, and one large file is read in parallel.
     """
     return (spark.read.schema(raw_schema(table))
             .option("header", True)
             .option("quote", '"')
             .option("escape", '"')
-            .option("multiLine", True)
+            .option("multiLine", multi_line)
             .option("mode", "FAILFAST")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)

@@ -1,14 +1,12 @@
-"""The shuffle-join path used when lookup tables are too large to broadcast.
+"""The joins that Spark chooses when lookup tables are too large to broadcast.
 
-Every size-checked lookup is forced onto the shuffled, NULL-salted path and
-the star and views must still equal their expected SQL.  Spark's own automatic
-broadcast is switched off for the same reason.
+With automatic broadcasting off, the star and views must still equal their
+expected SQL.
 """
 
 import pytest
 
 from flightrisk.compare import compare
-from flightrisk.operators import joins
 from flightrisk.plans import analytics, quality, reports
 from flightrisk.plans.sql import expected_sql
 from flightrisk.plans.warehouse import Warehouse, load_platinum, load_silver
@@ -16,8 +14,7 @@ from flightrisk.sources.tables import SourceTables
 
 
 @pytest.fixture
-def no_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+def no_broadcast(spark):
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield

@@ -56,6 +56,6 @@ def test_lookup_without_broadcast_spreads_null_keys(spark):
     left = spark.createDataFrame([(str(i), None if i % 2 else f"k{i % 10}") for i in range(200)],
                                  "id string, k string")
     right = spark.createDataFrame([(f"k{i}", i) for i in range(10)], "rk string, v int")
-    out = lookup(left, right, "k", "rk", salt_col="id", limit=0)
+    out = lookup(left, right, "k", "rk", salt_col="id")
     assert out.count() == 200
     assert out.where("v IS NOT NULL").count() == 100
