@@ -57,9 +57,10 @@ def best_paths(messages: DataFrame, paths: int = 1) -> DataFrame:
     while rising:
         above = rise.select("t", F.col("node").alias("up"), F.col("total").alias("more"), F.col("depth").alias("longer"),
                             F.col("up").alias("next"))
-        rise = scratch.keep(rise.join(above, ["t", "up"], "left").select(
-            "t", "tree", "node", (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("depth") + F.coalesce("longer", F.lit(0))).alias("depth"), F.col("next").alias("up")), f"rise-{len(levels)}")
+        risen = rise.where("up is not null").join(above, ["t", "up"]).select(
+            "t", "tree", "node", (F.col("total") + F.col("more")).alias("total"),
+            (F.col("depth") + F.col("longer")).alias("depth"), F.col("next").alias("up"))
+        rise = scratch.keep(rise.where("up is null").union(risen), f"rise-{len(levels)}")
         levels.append(rise)
         before, rising = rising, rise.where("up is not null").count()
         if rising == before:  # only circles are left
