@@ -106,6 +106,18 @@ def test_operator_safety(golden):
     assert len(rows) == 3
 
 
+def test_incident_detail(golden):
+    _, wh, _, _ = golden
+    detail = reports.incident_detail(wh.star())
+    rows = {r.IncidentId: r for r in detail.collect()}
+    assert len(detail.columns) == 66 and sorted(rows) == ["I1", "I2", "I3", "I4", "I5"]
+    one, unknown = rows["I1"], rows["I3"]
+    assert (one.IncidentYear, one.IncidentMonth, one.AirportCode, one.OperatorCode, one.OperatorName,
+            one.SeverityLevel, one.InjuriesCount) == (2024, 1, "KAAA", "AA", "Alpha Air", "LOW", 2)
+    assert (unknown.AircraftRegistration, unknown.OperatorCode, unknown.InjuriesCount,
+            unknown.FatalitiesCount) == ("UNKNOWN", "AA", None, None)
+
+
 def test_bronze_quality_report(golden):
     raw, _, _, _ = golden
     report = {(r["TableName"], r["CheckName"]): r["IssueCount"]
