@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,7 +32,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from flightrisk.llm.pretokens import ChunkedEncoder
+from flightrisk.llm.bpe import byte_alphabet
+from flightrisk.llm.pretokens import CachedEncoder
 
 BLOCK_IDS = 1 << 16
 
@@ -48,7 +50,7 @@ def from_planes(planes: list[bytes]) -> np.ndarray:
 
 
 class LibraryEncoder:
-    """Whole texts encoded by the ``tokenizers`` library, with known chunks from a cache."""
+    """Whole texts encoded by the ``tokenizers`` library, each word once."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core already
@@ -60,21 +62,24 @@ class LibraryEncoder:
         self._added = [t["content"] for t in spec["added_tokens"]]
         self._separable = (before.get("type") == "ByteLevel" and before.get("use_regex", True)
                            and not before.get("add_prefix_space") and not spec["normalizer"])
-        self._encode_text = ChunkedEncoder(self._chunk)
+        self._model = self._tokenizer.model
+        self._shown = byte_alphabet()
+        self._cached = CachedEncoder(self._words)
 
-    def _ids(self, text: str) -> bytes:
+    def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _chunk(self, text: str) -> bytes:
-        """The library's own steps for a chunk without added tokens, less its record of offsets."""
-        words = self._tokenizer.pre_tokenizer.pre_tokenize_str(text)
-        return np.array([t.id for word, _ in words for t in self._tokenizer.model.tokenize(word)], "<u4").tobytes()
+    def _words(self, words: list[bytes]) -> list[bytes]:
+        """The library's model applied to words, without its record of offsets."""
+        tokenize = self._model.tokenize
+        shown = [word.decode("latin-1").translate(self._shown) for word in words]
+        return [array("I", [t.id for t in tokenize(word)]).tobytes() for word in shown]
 
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        if not self._separable or any(token in text for token in self._added):
-            return self._ids(text)
-        return self._encode_text(text)
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        whole = [not self._separable or any(token in text for token in self._added) for text in texts]
+        cached = iter(self._cached.encode([text for text, w in zip(texts, whole) if not w]))
+        return [self._whole(text) if w else next(cached) for text, w in zip(texts, whole)]
 
 
 @lru_cache(maxsize=2)
@@ -113,8 +118,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
                                  "doc_ids": [[d[1] for d in own]], "doc_lengths": [[d[2] for d in own]]})
 
         for batch in batches:
-            for doc, text in zip(batch["doc_id"].astype(object), batch["text"]):
-                ids = encoder.encode(text or "") + end
+            for doc, ids in zip(batch["doc_id"].astype(object), encoder.encode([text or "" for text in batch["text"]])):
+                ids += end
                 starting.append((len(rest) // 4, None if pd.isna(doc) else doc, len(ids) // 4))
                 rest += ids
                 while len(rest) >= 4 * BLOCK_IDS:

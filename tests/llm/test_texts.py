@@ -63,6 +63,15 @@ def test_near_duplicates_match_brute_force(spark):
         i: (len(s), part[i], part[i] == i) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_within_a_longer_text(spark):
+    """Two texts that resemble each other, and are both contained in many longer ones that they don't resemble."""
+    core, tail = prose(50, 400), prose(51, 90)
+    longer = [f"{core} {tail} {prose(60 + i, 4)}" for i in range(200)]
+    docs = frame(spark, [*longer, core, f"{core} one", f"{core} {prose(55, 6)}"])
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs, 85).collect()}
+    assert found == {i: 0 if i < 200 else 200 for i in range(203)}
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(frame(spark, [])).collect() == []
     assert [r.kept for r in near_duplicates(frame(spark, ["alone", None])).collect()] == [True, True]
@@ -104,13 +113,27 @@ def test_byte_pairs_equal_the_library():
     library, own, chunked = Tokenizer.from_str(definition), BytePairCodec(definition), LibraryEncoder(definition)
     pick = random.Random(5)
     texts = ODD_TEXTS + ["".join(pick.choices([*" \n\tab'sl.1é", "<|endoftext|>"], k=25)) for _ in range(500)]
-    for text in texts:
-        ids = library.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(own.encode(text), np.int32).tolist() == ids, text
-        assert np.frombuffer(chunked.encode(text), np.uint32).tolist() == ids, text
-        assert own.decode(ids) == library.decode(ids, skip_special_tokens=False)
-    parts = [own._byte_ids[b] for b in b"internationalisation" * 5]
-    assert own.merge(list(parts)) == own.merge_long(list(parts))
+    ids = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    for encoder in (own, chunked):
+        assert [np.frombuffer(x, np.int32).tolist() for x in encoder.encode(texts)] == ids
+        assert [np.frombuffer(encoder.encode([text])[0], np.int32).tolist() for text in texts] == ids
+        assert encoder.encode([]) == []
+    flat = np.array([i for x in ids for i in x])
+    assert own.decode(flat, np.array([len(x) for x in ids])) == [library.decode(x, skip_special_tokens=False) for x in ids]
+    assert own.decode(np.array([-1, 10 ** 6]), np.array([2, 0])) == ["", ""]
+    word = np.frombuffer(b"internationalisation" * 5, np.uint8)
+    (_, merged), = own.merge(word[None])
+    assert merged[0].tolist() == own.merge_long(own._byte_ids[word].tolist())
+
+
+def test_long_texts_are_cut_between_words():
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        own = BytePairCodec(file.read())
+    text = prose(9, 900_000) + "  é'll " * 9
+    whole = b"".join(own.encode([part if i == 0 else " " + part for i, part in enumerate(text[:1_000_000].split(" "))]))
+    assert own.encode([text[:1_000_000]])[0] == whole
+    ids = np.frombuffer(own.encode([text])[0], np.int32)
+    assert own.decode(ids, np.array([len(ids)])) == [text]
 
 
 def test_byte_pair_columns(spark):
