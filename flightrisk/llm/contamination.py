@@ -95,8 +95,7 @@ def contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
     hit_ids = scratch.keep(met.select(F.col("doc_id").alias("hit_id")), "hit-ids")
     touched = docs.join(hit_ids, docs["doc_id"].eqNullSafe(hit_ids["hit_id"]), "left_semi")
     found = (touched.join(met, touched["doc_id"].eqNullSafe(met["doc_id"])).select(touched["doc_id"], words("text").alias("words"), "met")
-             .select("doc_id", agree.alias("met")).where(F.size("met") > 0)
-             .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("met"))).alias("met"))
+             .select("doc_id", F.explode(agree).alias("met")).groupBy("doc_id").agg(F.collect_set("met").alias("met"))
              .select(F.col("doc_id").alias("hit_id"), covered.alias("n_hit"),
                      F.array_sort(F.array_distinct(F.col("met.item_id"))).alias("item_ids")))
     found = scratch.keep(found, "found")
