@@ -35,16 +35,28 @@ def words(text: Column | str) -> Column:
 
 
 def _fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
-    """(keys, at, hash) for the winnowed groups of ``texts`` (keys, words)."""
-    groups = F.expr(f"transform(sequence(1, size(words) - {GRAM - 1}), i -> xxhash64(slice(words, i, {GRAM})))")
-    lowest = F.expr(f"transform(sequence(1, size(groups) - {PLACES - 1}), i -> array_min(slice(groups, i, {PLACES})))")
+    """(keys, at, hash) for the winnowed groups of ``texts`` (keys, words).
+
+    Short texts get empty arrays here, as a filter on ``words`` would split every text again.
+    """
+    group = ", ".join(f"words[i + {k}]" for k in range(GRAM))
+    groups = F.expr(f"if(size(words) >= {WINDOW}, transform(sequence(0, size(words) - {GRAM}), i -> xxhash64({group})), array())")
+
+    def lower_of(ahead: str, by: int, column: str) -> Column:
+        """The lower of each value and the one ``by`` places ahead in another array, if there is one."""
+        return F.expr(f"zip_with({column}, slice({ahead}, {by + 1}, size({ahead})), (x, y) -> if(y < x, y, x))")
+
+    # lowest of 2, of 4 and of PLACES groups from each place on
+    lowest = (texts.select(*keys, groups.alias("groups"))
+              .select(*keys, "groups", lower_of("groups", 1, "groups").alias("of_two"))
+              .select(*keys, "groups", "of_two", lower_of("of_two", 2, "of_two").alias("of_four"))
+              .select(*keys, "groups", lower_of("of_two", PLACES - 2, "of_four").alias("lowest"))
+              .select(*keys, "groups", F.expr(f"slice(lowest, 1, greatest(size(groups) - {PLACES - 1}, 0))").alias("lowest")))
     # a window adds a fingerprint unless its first lowest group is that of the window before
-    new = F.expr("filter(sequence(0, size(lowest) - 1), "
-                 "i -> i = 0 or lowest[i - 1] != lowest[i] or groups[i - 1] = lowest[i - 1])")
-    return (texts.where(F.size("words") >= WINDOW).select(*keys, groups.alias("groups"))
-            .select(*keys, "groups", lowest.alias("lowest")).select(*keys, "groups", "lowest", F.explode(new).alias("i"))
-            .select(*keys, F.expr(f"i + cast(array_position(slice(groups, i + 1, {PLACES}), lowest[i]) as int) - 1").alias("at"),
-                    F.expr("lowest[i]").alias("hash")))
+    return lowest.select(*keys, F.inline(F.expr(f"""if(size(lowest) > 0, transform(
+        filter(sequence(0, size(lowest) - 1), i -> i = 0 or lowest[i - 1] != lowest[i] or groups[i - 1] = lowest[i - 1]),
+        i -> struct(i + cast(array_position(slice(groups, i + 1, {PLACES}), lowest[i]) as int) - 1 as at, lowest[i] as hash)),
+        array())""")))
 
 
 def contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
