@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from flightrisk import storage
 from flightrisk.operators.checks import union_all
-from flightrisk.plans import analytics, approx, audit, history, linking, ml, quality, reports, text
+from flightrisk.plans import analytics, approx, audit, history, linking, ml, quality, reports, star, text
 from flightrisk.plans import silver as sv
 from flightrisk.plans.merge import merge_incident_batch
 from flightrisk.plans.warehouse import Warehouse, load_platinum, load_silver, now_seconds
@@ -104,16 +104,21 @@ def _count_rows(spark, counts: dict[str, int]) -> DataFrame:
 
 # ---------------------------------------------------------------- silver layer
 
+def _master(spark, source_dir, spec):
+    """A master's silver table, built from its own raw table alone."""
+    return sv.build_master(SourceTables(spark, source_dir)(spec.raw), spec, now_seconds())
+
+
 def silver_operator(spark: SparkSession, source_dir: str) -> DataFrame:
-    return open_warehouse(spark, source_dir).table("silver", "RefOperator")
+    return _master(spark, source_dir, sv.OPERATOR)
 
 
 def silver_airport(spark: SparkSession, source_dir: str) -> DataFrame:
-    return open_warehouse(spark, source_dir).table("silver", "RefAirport")
+    return _master(spark, source_dir, sv.AIRPORT)
 
 
 def silver_aircraft(spark: SparkSession, source_dir: str) -> DataFrame:
-    return open_warehouse(spark, source_dir).table("silver", "RefAircraft")
+    return _master(spark, source_dir, sv.AIRCRAFT)
 
 
 def silver_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -143,10 +148,20 @@ def _dim(name):
     return job
 
 
+def _entity_dim(name):
+    spec = star.ENTITY_BY_NAME[name]
+
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return star.entity_dimension(_master(spark, source_dir, sv.SPECS[spec.silver]), spec)
+    job.__name__ = name
+    job.__doc__ = f"The {name} table, built from its master's raw table alone."
+    return job
+
+
 dim_date = _dim("DimDate")
-dim_airport = _dim("DimAirport")
-dim_operator = _dim("DimOperator")
-dim_aircraft = _dim("DimAircraft")
+dim_airport = _entity_dim("DimAirport")
+dim_operator = _entity_dim("DimOperator")
+dim_aircraft = _entity_dim("DimAircraft")
 dim_event_type = _dim("DimEventType")
 dim_severity = _dim("DimSeverity")
 dim_phase_of_flight = _dim("DimPhaseOfFlight")

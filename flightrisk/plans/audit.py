@@ -142,23 +142,15 @@ def master_value_conflicts(raw: dict[str, DataFrame], silver: dict[str, DataFram
 def incident_update_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per incident in both tables, each silver column whose cleaned value changes.
 
-    The old table is first reduced to the restated incidents (a semi-join on
-    the batch's keys), so only those rows are unpivoted and compared.
+    The tables are joined once, row by row; only values that differ become rows.
     """
     names = [c for c in old.columns if c not in ("IncidentId", "DwhLoadDate")]
-    stack = ", ".join(f"'{n}', `{n}`" for n in names)
-
-    def long(df, value):
-        return df.select("IncidentId", *[_as_text(F.col(n)).alias(n) for n in names]).selectExpr(
-            "IncidentId", f"stack({len(names)}, {stack}) as (ColumnName, {value})")
-
-    old = old.join(new.select("IncidentId"), "IncidentId", "left_semi")
-    o = long(old, "OldValue")
-    n = long(new, "NewValue").withColumnRenamed("IncidentId", "_id").withColumnRenamed(
-        "ColumnName", "_cn")
-    joined = o.join(n, (o["IncidentId"] == n["_id"]) & (o["ColumnName"] == n["_cn"]))
-    return joined.where(~F.col("OldValue").eqNullSafe(F.col("NewValue"))).select(
-        "IncidentId", "ColumnName", "OldValue", "NewValue")
+    before = old.select("IncidentId", *[_as_text(F.col(n)).alias(f"_old_{n}") for n in names])
+    after = new.select(F.col("IncidentId").alias("_id"), *[_as_text(F.col(n)).alias(f"_new_{n}") for n in names])
+    values = F.array(*[F.struct(F.lit(n).alias("ColumnName"), F.col(f"_old_{n}").alias("OldValue"),
+                                F.col(f"_new_{n}").alias("NewValue")) for n in names])
+    changed = F.filter(values, lambda v: ~v["OldValue"].eqNullSafe(v["NewValue"]))
+    return before.join(after, F.col("IncidentId") == F.col("_id")).select("IncidentId", F.inline(changed))
 
 
 def reporting_lag(raw_incidents: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from flightrisk import jobs
 from flightrisk.plans import reports
+from flightrisk.plans.audit import incident_update_changes
 from flightrisk.plans.silver import INCIDENTS, kept_raw_rows
+from tests.helpers import raw_frame, write_source
 
 
 def plan(df):
@@ -21,6 +23,26 @@ def test_views_use_broadcast_joins_partial_aggregation_and_no_python(spark, sf_s
     assert "ReadSchema: struct<DateKey:int,OperatorKey:int,SeverityKey:int,InjuriesCount:int,FatalitiesCount:int>" in text
 
 
+def test_a_master_and_its_dimension_need_only_their_own_raw_table(spark, scratch):
+    # made-up operators
+    raw = raw_frame(spark, "ref_operator", ["operator_code", "operator_name"], [[" b1 ", "Beta"], ["a1", "Alpha"]])
+    source = write_source(spark, f"{scratch}/raw", {"ref_operator": raw})
+    silver = {(r["OperatorCode"], r["OperatorName"]) for r in jobs.silver_operator(spark, source).collect()}
+    assert silver == {("A1", "Alpha"), ("B1", "Beta")}
+    members = {(r["OperatorKey"], r["OperatorCode"]) for r in jobs.dim_operator(spark, source).collect()}
+    assert members == {(-1, "UNKNOWN"), (1, "A1"), (2, "B1")}
+
+
+def test_restated_incidents_are_joined_once(spark):
+    # made-up incidents
+    columns = "IncidentId string, Severity string, Injuries int, DwhLoadDate string"
+    old = spark.createDataFrame([("A", "LOW", 1, "x"), ("B", None, 2, "x"), ("C", "LOW", 3, "x")], columns)
+    new = spark.createDataFrame([("A", "LOW", 1, "y"), ("B", "HIGH", None, "y"), ("D", "LOW", 3, "y")], columns)
+    changes = incident_update_changes(old, new)
+    assert sorted(map(tuple, changes.collect())) == [("B", "Injuries", "2", None), ("B", "Severity", None, "HIGH")]
+    assert plan(changes).split("Initial Plan")[-1].count("Join") == 1
+
+
 def test_dedupe_limits_rows_per_key_before_the_shuffle(spark, sf_small):
     raw = spark.read.parquet(f"{sf_small}/incident_reports.parquet")
     text = plan(kept_raw_rows(raw, INCIDENTS))
