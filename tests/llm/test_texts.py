@@ -72,6 +72,15 @@ def test_near_duplicates_within_a_longer_text(spark):
     assert found == {i: 0 if i < 200 else 200 for i in range(203)}
 
 
+def test_near_duplicates_around_a_pivot_of_middle_size(spark):
+    """Texts that resemble only the shortest one, while many of middle size meet more others."""
+    core = prose(70, 104)
+    texts = [core, *(f"{core} one{i}" for i in range(150)),
+             *(f"{core} {' '.join(f'own{i}x{k}' for k in range(17))}" for i in range(150))]
+    assert [len(shingle_set(text)) for text in texts] == [100] + [101] * 150 + [117] * 150
+    assert {r.component_id for r in near_duplicates(frame(spark, texts), 85).collect()} == {0}
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(frame(spark, [])).collect() == []
     assert [r.kept for r in near_duplicates(frame(spark, ["alone", None])).collect()] == [True, True]
