@@ -81,6 +81,16 @@ def test_near_duplicates_around_a_pivot_of_middle_size(spark):
     assert {r.component_id for r in near_duplicates(frame(spark, texts), 85).collect()} == {0}
 
 
+def test_near_duplicates_without_ids(spark):
+    """Two texts that only meet the one between them, which has no id, and a group without any id."""
+    core, other = prose(80, 104), prose(81, 104)
+    rows = [(1, f"{core} {prose(82, 12)}"), (None, core), (2, f"{core} {prose(83, 12)}"), (None, other), (None, f"{other} end"),
+            (None, prose(84, 50)), (None, None)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 85).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in found) == [
+        (0, 0, False), (0, 0, True), (0, 0, True), (0, 0, True), (0, 1, False), (1, 1, True), (2, 1, False)]
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(frame(spark, [])).collect() == []
     assert [r.kept for r in near_duplicates(frame(spark, ["alone", None])).collect()] == [True, True]
