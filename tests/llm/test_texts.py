@@ -249,9 +249,13 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     passage = prose(500, 15)
     texts = [prose(i, 80) for i in range(60)] + [prose(i, 80) + " grubwort you grubwort" for i in range(60, 100)]
     texts += [texts[0], texts[1] + " end", f"{prose(200, 60)} {passage} {prose(201, 60)}", "mail jo@example.com " + prose(202, 60)]
-    frame(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    unnamed = [prose(300, 60), prose(300, 60), prose(301, 60), f"{prose(302, 60)} {passage} {prose(303, 60)}", f"{texts[2]} end"]
+    frame(spark, texts).union(spark.createDataFrame([(None, t) for t in unnamed], "doc_id long, text string")).write.parquet(
+        f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(i, int(i >= 60)) for i in range(100)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, passage)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    out = {r.doc_id: r.text for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(r.text for r in rows if r.doc_id is None) == sorted([unnamed[0], unnamed[2]])
+    out = {r.doc_id: r.text for r in rows if r.doc_id is not None}
     assert sorted(out) == [*range(60), 103]
     assert out[103].startswith("mail [EMAIL] ") and out[5] == texts[5]
