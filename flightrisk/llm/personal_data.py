@@ -2,8 +2,9 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers follow fixed rules.
 Passwords, tokens and keys follow none, so several unreliable labelers vote on every long
-mixture of letters and digits: one by its pattern, one by a list of words that announce a
-secret, one by the signs before it, one by how letters and digits alternate.  Expectation
+mixture of letters and digits, and on whatever follows a word that announces a secret: one
+by its pattern, one by a list of such words, one by the signs before it, one by how letters
+and digits alternate.  Expectation
 maximisation over the votes of the whole corpus estimates how reliable each labeler is and
 how likely each candidate is a secret; a logistic regression trained on that decides.
 
@@ -23,6 +24,14 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone", "secret")
 BASE_KINDS = KINDS[:4]
 
+# Words that announce a secret, and words that announce some other number or name.
+ANNOUNCING = "password|passwd|passphrase|pwd|token|secret|key|apikey|auth|bearer|credential|credentials"
+HARMLESS = "version|commit|revision|sha|checksum|hash|isbn|figure|page|file|id"
+# The value right after an announcing word, up to a blank, quote, bracket or separator.
+_ANNOUNCED = (rf"""(?<=[ \t:="'])(?<=(?<![A-Za-z])(?i:{ANNOUNCING})["']?[ \t]?[:=]?[ \t]?["']?)"""
+              r"""[^\s"'<>(){}\[\],;&|:=][^\s"'<>(){}\[\],;&|]*(?<![.!?:])""")
+_LONG = r"(?<![A-Za-z0-9@_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{16,}+(?!@)"
+
 # Possessive quantifiers and the look-behinds keep the search linear on long runs; they
 # change no match, since a run that can't match from its start can't from its middle.
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -31,15 +40,12 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "secret": r"(?<![A-Za-z0-9@._-])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{16,}+(?!@)",
+    "secret": f"{_ANNOUNCED}|{_LONG}",
 }
 # A text without this character or class has no match.
 _NEEDS = {"email": "@", "phone": "+"}
+_NEEDS_CLASS = {"secret": f"[0-9]|(?i:{ANNOUNCING})"}
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-# Words that announce a secret, and words that announce some other number or name.
-ANNOUNCING = "password|passwd|passphrase|pwd|token|secret|key|apikey|auth|bearer|credential|credentials"
-HARMLESS = "version|commit|revision|sha|checksum|hash|isbn|figure|page|file|id"
-
 LABELERS = ("pattern", "gazetteer", "context", "alternation")
 _SPAN = "struct<start:int,stop:int,value:string,before:string>"
 
@@ -64,7 +70,7 @@ def _matches(text: Column, kind: str) -> Column:
             F.struct(stop.alias("place"), F.concat(found["spans"], F.array(span)).alias("spans")))
 
     spans = F.aggregate(cuts, F.struct(F.lit(0).alias("place"), none.alias("spans")), add)["spans"]
-    present = F.contains(text, F.lit(_NEEDS[kind])) if kind in _NEEDS else text.rlike("[0-9]")
+    present = F.contains(text, F.lit(_NEEDS[kind])) if kind in _NEEDS else text.rlike(_NEEDS_CLASS.get(kind, "[0-9]"))
     return F.when(present, spans).otherwise(none)
 
 
@@ -104,14 +110,18 @@ def _features(span: Column) -> list[Column]:
         value.rlike("^[0-9a-f]+$"), value.rlike("^[0-9A-Z]+$"),
         before.rlike(rf"(?i)(?:^|[^a-z])(?:{ANNOUNCING})[^A-Za-z0-9]*$"),
         before.rlike(rf"(?i)(?:^|[^a-z])(?:{HARMLESS})[^A-Za-z0-9]*$"),
-        before.rlike("[=:\"'] ?[\"']?$"), before.rlike("[/#&?]$"), changes >= 3, F.length(value) >= 32)]
+        before.rlike("[=:\"'] ?[\"']?$"), before.rlike("[/#&?]$"), changes >= 3, F.length(value) >= 32,
+        F.length(value) < 16, value.rlike("[^A-Za-z]") & value.rlike("[A-Za-z]"))]
 
 
 def _votes(seen: list[int]) -> tuple[int | None, ...]:
-    """Each labeler's vote on a candidate with these features: 1, 0 or None for no opinion."""
-    lower_hex, upper, announced, harmless, assigned, in_path, alternates, _ = seen
-    return (int(bool(lower_hex or upper)), 1 if announced else 0 if harmless else None,
-            1 if assigned else 0 if in_path else None, int(alternates))
+    """Each labeler's vote on a candidate with these features: 1, 0 or None for no opinion.
+
+    A short value is too short to alternate; there, a mixture of signs is the pattern.
+    """
+    lower_hex, upper, announced, harmless, assigned, in_path, alternates, _, short, mixed = seen
+    return (int(bool(mixed if short else lower_hex or upper)), 1 if announced else 0 if harmless else None,
+            1 if assigned else 0 if in_path else None, None if short else int(alternates))
 
 
 def estimate(counts: dict[tuple[int | None, ...], int], rounds: int = 50) -> dict[tuple[int | None, ...], float]:
@@ -153,7 +163,7 @@ class SecretClassifier:
 def train(docs: DataFrame, text_column: str = "text") -> SecretClassifier:
     """Learn from all candidates in ``docs``; without any, the classifier accepts none.
 
-    What reaches the driver is one row for each combination of features, 256 at most.
+    What reaches the driver is one row for each combination of features, 1024 at most.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     candidates = docs.select(F.explode(_matches(text, "secret")).alias("span"))

@@ -242,6 +242,21 @@ def test_secrets_are_learned_and_redacted(spark):
     assert personal_data.redact(docs.limit(0), personal_data.train(docs.limit(0))).columns == docs.columns
 
 
+def test_secrets_of_many_shapes(spark):
+    # all secrets are made up for this test
+    pick = random.Random(8)
+    sign = lambda n, signs="abcdefghijkmnpqrstuvwxyzABCDEFGH0123456789": "".join(pick.choices(signs, k=n))
+    hexed = lambda n: sign(n, "0123456789abcdef")
+    shapes = [lambda: f"token: ghp_{sign(36)}", lambda: f"api key=ab_live_{sign(24)}", lambda: "password: hunter2",
+              lambda: f"secret={'-'.join(map(hexed, (8, 4, 4, 4, 12)))}", lambda: f"token={hexed(40)}"]
+    secrets = [f"set {shapes[i % 5]()} now" for i in range(100)]
+    harmless = [f"the key idea of photo/Holiday-{i}-in-Bergdorf, a token gesture" for i in range(100)]
+    docs = frame(spark, secrets + harmless)
+    clean = [r.text for r in personal_data.redact(docs, personal_data.train(docs)).orderBy("doc_id").collect()]
+    assert clean[:100] == [re.sub("([:=] ?).* now", r"\1[SECRET] now", text) for text in secrets]
+    assert clean[100:] == harmless
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer file")
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
