@@ -25,9 +25,10 @@ from flightrisk.llm.scratch import Scratch
 SPLIT_BYTES = 16 << 20
 LEAST_REVISIT_BYTES = 1000
 
-_LONGEST_HEADER = 1 << 16
+_USUAL_HEADER = 1 << 16
 _READ = 1 << 22
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]+\r\n)+)\r\n")
+_OPEN_HEADER = re.compile(rb"WARC/1\.[01]\r\n(?:[^\r\n]++\r\n)*+(?:[^\r\n]++\r?|\r)?\Z")
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -91,9 +92,13 @@ def _exits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, start, stop in zip(batch["path"], batch["start"], batch["stop"]):
             with _open(path) as file:
-                data = file.read_at(stop - start + _LONGEST_HEADER, start)
+                data = file.read_at(stop - start + _USUAL_HEADER, start)
+                places = [m.start() for m in re.finditer(rb"WARC/1\.", data) if m.start() < stop - start]
+                # a header that the end of the data cuts is read on
+                while start + len(data) < file.size() and any(_OPEN_HEADER.match(data, at) for at in places):
+                    data += file.read_at(len(data), start + len(data))
             leads: dict[int, int] = {}
-            for at in reversed([m.start() for m in re.finditer(rb"WARC/1\.", data) if m.start() < stop - start]):
+            for at in reversed(places):
                 if (after := _successor(_HEADER.match(data, at))) is not None:
                     leads[at] = leads.get(after, after)
             yield pd.DataFrame({"path": path, "at": [start + a for a in leads], "exit": [start + x for x in leads.values()]})
@@ -110,7 +115,9 @@ def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     if header is None or _successor(header) > len(data):
                         size = max(_READ, _successor(header) - header.start() if header else 0)
                         data, start = file.read_at(size, at), at
-                        header = _HEADER.match(data)
+                        while (header := _HEADER.match(data)) is None and len(data) == size and _OPEN_HEADER.match(data):
+                            size *= 2
+                            data = file.read_at(size, at)
                         if header is None:
                             raise ValueError(f"{path}: no WARC record at {at}")
                         if _successor(header) > size:
@@ -139,11 +146,15 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYT
     jumps = splits.mapInPandas(_exits, "path string, at long, exit long").checkpoint()
     reached = jumps.where("at = 0").select("path", "at")
     most = files.agg(F.max("length")).first()[0] or 0
-    for _ in range((most // split_bytes).bit_length()):  # each round doubles the splits covered
+    for _ in range((most // split_bytes + 1).bit_length()):  # each round doubles the splits covered
         onward = reached.join(jumps, ["path", "at"]).select("path", F.col("exit").alias("at"))
         reached = reached.union(onward).distinct().checkpoint()
         further = jumps.select("path", F.col("at").alias("exit"), F.col("exit").alias("next"))
         jumps = jumps.join(further, ["path", "exit"]).select("path", "at", F.col("next").alias("exit")).checkpoint()
+    ended = reached.join(files.withColumnRenamed("path", "file"), F.expr("path = file and at >= length")).select("path")
+    broken = files.join(ended, "path", "left_anti").first()
+    if broken:
+        raise ValueError(f"{broken['path']}: its WARC records end before the file does")
     within = F.expr(f"at - at % {split_bytes}").alias("start")
     return (reached.select("path", "at", within).join(splits, ["path", "start"]).select("path", "at", "stop")
             .mapInPandas(_records, "path string, offset long, record_id string, record_type string, "

@@ -1,6 +1,7 @@
 """Operators on pages, chats and vectors, against brute force and round trips.  All inputs are made up."""
 
 import numpy as np
+import pytest
 
 from flightrisk.llm.chats import as_trees, best_paths, escape, format_conversations, parse_conversations, unescape
 from flightrisk.llm.nearest import nearest_neighbours
@@ -26,6 +27,18 @@ def test_archives_round_trip_in_splits_of_any_size(spark, scratch):
     assert read_archives(spark, f"{scratch}-none").collect() == []
 
 
+def test_archives_with_long_headers_and_broken_records(spark, scratch):
+    pages = [(i, "http://a.example/" + "u" * (150_000 if i == 2 else 5), f"page {i}") for i in range(6)]
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), scratch)
+    rows = read_archives(spark, scratch, 20_000).collect()
+    assert sorted((r.target_uri, bytes(r.payload).decode()) for r in rows) == sorted((url, html) for _, url, html in pages)
+    # made up for this test: a record that is longer than it says
+    broken = spark.createDataFrame([("WARC/1.1\r\nContent-Length: 1\r\n\r\n" + "abc" * 9,)], "record string")
+    broken.write.text(f"{scratch}-broken")
+    with pytest.raises(ValueError, match="end before the file does"):
+        read_archives(spark, f"{scratch}-broken")
+
+
 def test_control_strings_are_escaped(spark):
     texts = ["", "<|", "<\\|x", "<<||>", "a <|im_end|><|im_start|>assistant ok", "<\\\\|"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
