@@ -52,3 +52,7 @@ class Scratch:
                 path = jvm.org.apache.hadoop.fs.Path(self.path(table))
                 path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
                 self._made.discard(table)
+
+    def drop_others(self, *tables: str) -> None:
+        """Remove all tables that this object wrote, except for ``tables``."""
+        self.drop(*sorted(self._made - set(tables)))

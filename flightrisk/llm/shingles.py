@@ -41,17 +41,17 @@ def word_hashes(data: bytes) -> np.ndarray:
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """Sorted distinct hashes of the text's five-word shingles.
+def shingle_set(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
+    """Sorted distinct hashes of the text's shingles of so many words.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case.  A
-    text of fewer than five words has its whole sequence as one shingle; without
+    text of fewer words than a shingle has its whole sequence as one; without
     words, or for None, the set is empty.
     """
     hashes = word_hashes((text or "").encode("utf-8", "surrogatepass").translate(_LOWER))
     if not len(hashes):
         return hashes
-    size = min(len(hashes), SHINGLE_WORDS)
+    size = min(len(hashes), words)
     out = np.full(len(hashes) - size + 1, size, np.uint64)
     for i in range(size):
         out = out * _GOLDEN + hashes[i:len(hashes) - size + i + 1]

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from flightrisk.llm import personal_data, toxicity
+from flightrisk.llm import linking, personal_data, toxicity
 from flightrisk.llm.bpe import BytePairCodec, bpe_functions
 from flightrisk.llm.contamination import contamination
 from flightrisk.llm.language_id import learn_profiles
@@ -91,6 +91,17 @@ def test_near_duplicates_without_ids(spark):
         (0, 0, False), (0, 0, True), (0, 0, True), (0, 0, True), (0, 1, False), (1, 1, True), (2, 1, False)]
 
 
+def test_overlapping_stretches_take_few_passes(spark, monkeypatch):
+    """Each stretch of a long text resembles only its neighbours, which connect them all."""
+    passes = []
+    follow = linking.components
+    monkeypatch.setattr(linking, "components", lambda *given: passes.append(1) or follow(*given))
+    words = prose(90, 4000).split()
+    docs = frame(spark, [" ".join(words[i:i + 300 + i % 40]) for i in range(1500)])
+    assert {r.component_id for r in near_duplicates(docs, 85).collect()} == {0}
+    assert len(passes) <= 4
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(frame(spark, [])).collect() == []
     assert [r.kept for r in near_duplicates(frame(spark, ["alone", None])).collect()] == [True, True]
