@@ -5,18 +5,24 @@ Every function takes (spark, folder of Parquet tables) and covers the whole tabl
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightrisk.llm import personal_data, toxicity
 from flightrisk.llm.bpe import bpe_functions
 from flightrisk.llm.chats import as_trees, format_conversations, parse_conversations
+from flightrisk.llm.clusters import cluster_vectors
 from flightrisk.llm.contamination import contamination
 from flightrisk.llm.language_id import learn_profiles
 from flightrisk.llm.near_duplicates import near_duplicates
 from flightrisk.llm.nearest import nearest_neighbours
+from flightrisk.llm.overlap_join import overlap_components
+from flightrisk.llm.prefix_trie import prefix_trie
 from flightrisk.llm.scratch import Scratch
 from flightrisk.llm.token_files import read_token_files, write_token_files
 from flightrisk.llm.web_archives import read_archives, write_archives
@@ -112,6 +118,54 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
         F.col("leaf.chars").cast("long").alias("formatted_chars"))
 
 
+IDS_IN_A_PIECE = 4096
+
+
+def _digests_of_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """SHA-256 of the joined pieces of each node; the rows of a node follow each other."""
+    node, digest = None, None
+    for batch in batches:
+        done = []
+        for a, b, piece in zip(batch["a"], batch["b"], batch["ids"]):
+            if (a, b) == node:
+                digest.update(b"," + piece.encode())
+            else:
+                if node:
+                    done.append((*node, digest.hexdigest()))
+                node, digest = (a, b), hashlib.sha256(piece.encode())
+        yield pd.DataFrame(done, columns=["a", "b", "ends_sha256"])
+    if node:
+        yield pd.DataFrame([(*node, digest.hexdigest())], columns=["a", "b", "ends_sha256"])
+
+
+def shared_beginnings(conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of conversations, with a digest of the ids that end there.
+
+    The ids are joined in pieces of bounded length, so that any number may end at one node.
+    """
+    trie = prefix_trie(conversations)
+    pieces = trie.endings.groupBy("node", F.floor(F.col("conv_id") / IDS_IN_A_PIECE).alias("piece")).agg(
+        F.array_join(F.array_sort(F.collect_list("conv_id")).cast("array<string>"), ",").alias("ids"))
+    ends = (pieces.repartition("node").sortWithinPartitions("node", "piece").select("node.a", "node.b", "ids")
+            .mapInPandas(_digests_of_ids, "a long, b long, ends_sha256 string")
+            .select(F.struct("a", "b").alias("node"), "ends_sha256"))
+    return trie.nodes.join(ends, "node", "left").select(
+        "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the vectors, after ten rounds, with a digest of each centroid."""
+    found = cluster_vectors(table(spark, folder, "embeddings"), k=8, rounds=10)
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of all texts that share 90 % of their three-word shingles."""
+    return overlap_components(table(spark, folder, "documents"), percent=90)
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that lie in passages of the benchmark, and the items concerned."""
     found = contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
