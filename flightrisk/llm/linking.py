@@ -1,9 +1,11 @@
 """Connected components of sets that resemble each other, from groups in which such sets meet.
 
-A group never yields all its pairs:
+Groups with members in common are chained into blocks, so that no link leads out of a block.
+A block that fits into a task is searched there at once, and each of its sets is sent once.
+A larger block never yields all its pairs:
 
-1. Its members are compared with one pivot only, the member that meets the most others.
-   Each comparison is exact, on the full sets.
+1. The members of each group are compared with one pivot only, the one that meets the most
+   others.  Each comparison is exact, on the full sets.
 2. Two members that both resemble the pivot are connected through it.  One that doesn't can
    only resemble another member with which it shares elements that the pivot lacks; by the
    prefix filter it is enough to look at its first (1 - threshold) * size + 1 of them in
@@ -16,8 +18,9 @@ A group never yields all its pairs:
    these pivots shrink from pass to pass and the passes end.
 3. After each pass the links found so far are followed.  Links only decide components, so a
    group whose members are all connected has nothing left to tell and is dropped.  A group
-   of few members that still lie apart is settled at once within a task.
-4. Tasks join their links by union-find; the remaining trees are merged across tasks.
+   that still has members apart, and fits into a task, is searched there.
+
+Tasks join their links by union-find; the remaining trees are merged across tasks.
 """
 
 from __future__ import annotations
@@ -33,11 +36,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightrisk.llm.scratch import Scratch
-from flightrisk.llm.shingles import mix
+from flightrisk.llm.shingles import mix, shingle_set
 from flightrisk.operators.graph import min_label_components
 
 # What a task may hold of one group: so many sets, with so many elements altogether.
-SMALL_GROUP = 64
+SMALL_GROUP = 1024
 SMALL_TOTAL = 1 << 21
 # Entries of trees that one task joins; more are merged by joins across tasks.
 MERGED_AT_ONCE = 1 << 20
@@ -145,14 +148,31 @@ def components(links: list[DataFrame], scratch: Scratch, name: str) -> DataFrame
     return scratch.keep(found, f"parts-{name}")
 
 
-def connect(groups: DataFrame, members: DataFrame, sets: DataFrame, search: Callable, percent: int,
+def connect(groups: DataFrame, sizes: DataFrame, sets: DataFrame, search: Callable, percent: int,
             scratch: Scratch) -> list[DataFrame]:
     """Tables of (pivot, member) links that connect all members as far as their sets resemble each other.
 
-    ``groups`` holds (key, member) with keys of zero or more, ``members`` (member, weight, size),
-    where the weight tells how central a member is, and ``sets`` (member, elements) with sorted
-    unsigned 64-bit hashes.
+    ``groups`` holds distinct (key, member) with keys of zero or more, ``sizes`` (member, size),
+    and ``sets`` (member, elements) with sorted unsigned 64-bit hashes.
     """
+    tops = groups.groupBy("key").agg(F.min("member").alias("pivot"), F.count("*").alias("n"))
+    chained = scratch.keep(groups.join(tops, "key"), "chained")
+    blocks = components([chained.select("pivot", "member").distinct()], scratch, "blocks").withColumnRenamed("part", "block")
+    weights = chained.groupBy("member").agg(F.sum("n").alias("weight"))
+    members = scratch.keep(weights.join(sizes, "member").join(blocks, "member"), "placed")
+    small = members.groupBy("block").agg(F.count("*").alias("n"), F.sum("size").alias("total")).where(
+        (F.col("n") <= SMALL_GROUP) & (F.col("total") <= SMALL_TOTAL)).select("block")
+    whole = members.join(small, "block", "left_semi").select(F.col("block").alias("key"), "member", F.col("member").alias("part"))
+    links = [scratch.keep(settle(whole, sets, search, percent), "searched")]
+    large = scratch.keep(members.join(small, "block", "left_anti").select("member", "weight", "size"), "large")
+    if large.isEmpty():
+        return links
+    return links + _by_pivots(chained.select("key", "member").join(large.select("member"), "member", "left_semi"),
+                              large, sets, search, percent, scratch)
+
+
+def _by_pivots(groups: DataFrame, members: DataFrame, sets: DataFrame, search: Callable, percent: int,
+               scratch: Scratch) -> list[DataFrame]:
     links, step = [], 0
     while True:
         ranked = groups.select("key", "member").join(members, "member")
@@ -187,6 +207,24 @@ def connect(groups: DataFrame, members: DataFrame, sets: DataFrame, search: Call
         step += 1
 
 
+def _set_rows(words: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [shingle_set(text, words) for text in batch["text"]]
+            yield pd.DataFrame({"member": [xxhash.xxh3_128_digest(s) for s in sets], "elements": [s.tobytes() for s in sets]})
+    return run
+
+
+def member_sets(docs: DataFrame, described: DataFrame, groups: DataFrame, words: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """(member, size) and (member, elements): the shingle sets of all classes that ``groups`` name, from one document of each."""
+    firsts = described.where("class is not null").groupBy(F.col("class").alias("member")).agg(
+        F.min("key").alias("key"), F.first("n_shingles").alias("size"))
+    wanted = scratch.keep(firsts.join(groups.select("member").distinct(), "member", "left_semi"), "wanted")
+    sets = docs.join(wanted.select("key").distinct(), "key", "left_semi").mapInPandas(
+        _set_rows(words), "member binary, elements binary").dropDuplicates(["member"])
+    return wanted.select("member", "size"), scratch.keep(sets, "sets")
+
+
 def label_documents(described: DataFrame, links: list[DataFrame], scratch: Scratch) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) from (key, n_shingles, class) of all documents and links between classes.
 

@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from flightrisk.llm import linking, overlap_join
+from flightrisk.llm import linking
 from flightrisk.llm.clusters import cluster_vectors
 from flightrisk.llm.overlap_join import divide_skip, overlap_components, part_keys, size_classes
 from flightrisk.llm.queries import shared_beginnings
@@ -128,8 +128,7 @@ def test_overlap_components_match_brute_force(spark, monkeypatch):
     expected = {i: (len(s), part) for i, (s, part) in enumerate(zip(sets, linked_parts(sets, 90)))}
     found = lambda: {row.doc_id: (row.n_shingles, row.component_id) for row in overlap_components(docs, 90).collect()}
     assert found() == expected
-    for module in (linking, overlap_join):  # now every block is too large for one task
-        monkeypatch.setattr(module, "SMALL_GROUP", 2)
+    monkeypatch.setattr(linking, "SMALL_GROUP", 2)  # now every block is too large for one task
     assert found() == expected
 
 

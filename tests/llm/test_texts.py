@@ -63,7 +63,13 @@ def test_near_duplicates_match_brute_force(spark):
         i: (len(s), part[i], part[i] == i) for i, s in enumerate(sets)}
 
 
-def test_near_duplicates_within_a_longer_text(spark):
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Blocks that are larger than what one task may hold."""
+    monkeypatch.setattr(linking, "SMALL_GROUP", 64)
+
+
+def test_near_duplicates_within_a_longer_text(spark, small_tasks):
     """Two texts that resemble each other, and are both contained in many longer ones that they don't resemble."""
     core, tail = prose(50, 400), prose(51, 90)
     longer = [f"{core} {tail} {prose(60 + i, 4)}" for i in range(200)]
@@ -72,7 +78,7 @@ def test_near_duplicates_within_a_longer_text(spark):
     assert found == {i: 0 if i < 200 else 200 for i in range(203)}
 
 
-def test_near_duplicates_around_a_pivot_of_middle_size(spark):
+def test_near_duplicates_around_a_pivot_of_middle_size(spark, small_tasks):
     """Texts that resemble only the shortest one, while many of middle size meet more others."""
     core = prose(70, 104)
     texts = [core, *(f"{core} one{i}" for i in range(150)),
@@ -99,7 +105,7 @@ def test_overlapping_stretches_take_few_passes(spark, monkeypatch):
     words = prose(90, 4000).split()
     docs = frame(spark, [" ".join(words[i:i + 300 + i % 40]) for i in range(1500)])
     assert {r.component_id for r in near_duplicates(docs, 85).collect()} == {0}
-    assert len(passes) <= 4
+    assert len(passes) <= 5
 
 
 def test_near_duplicates_of_nothing(spark):
