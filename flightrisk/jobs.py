@@ -7,15 +7,17 @@ warehouse build it below the shared folder named by ``spark.checkpoint.dir``
 then read the stored layers, exactly as a reporting user would after a refresh.
 
 The star built for these jobs is stored whether or not it passes the
-constraint checks, because each job's result is defined by its inputs; the
-gated publication of a star is ``load_platinum_job`` / ``refresh_warehouse``,
-which refuse to publish when any check finds a violation.
+constraint checks, because each job's result is defined by its inputs.  It has
+a folder of its own: ``load_platinum_job`` and ``refresh_warehouse`` publish a
+star only if no check finds a violation, and their readers never see another.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import uuid
+from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,25 +27,22 @@ from flightrisk import storage
 from flightrisk.operators.checks import union_all
 from flightrisk.plans import analytics, approx, audit, history, linking, ml, quality, reports, star, text
 from flightrisk.plans import silver as sv
-from flightrisk.plans.merge import merge_incident_batch
-from flightrisk.plans.warehouse import Warehouse, load_platinum, load_silver, now_seconds
+from flightrisk.plans.merge import apply_incident_batch, merge_incident_batch
+from flightrisk.plans.warehouse import Warehouse, load_platinum, load_silver, now_seconds, replace_tables
 from flightrisk.schemas import LOG_TABLES
 from flightrisk.session import shared_dir
 from flightrisk.sources.tables import SourceTables
 
-_READY: dict[tuple[str, str], tuple[Warehouse, dict]] = {}
-
 
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
     digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/flightrisk/warehouse-{digest}"
 
 
-def input_fingerprint(spark: SparkSession, source_dir: str) -> str:
-    """Digest of the source files (names, sizes, modification times) and of this library's code."""
+@cache
+def code_digest() -> str:
+    """Digest of this library's code and SQL."""
     digest = hashlib.sha1()
-    for name, size, mtime in storage.list_files(spark, source_dir):
-        digest.update(f"{name}|{size}|{mtime}\n".encode())
     package = Path(__file__).parent
     for path in sorted(package.rglob("*")):
         if path.suffix in (".py", ".sql"):
@@ -52,33 +51,27 @@ def input_fingerprint(spark: SparkSession, source_dir: str) -> str:
     return digest.hexdigest()
 
 
+def input_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """Digest of the source files (names, sizes, modification times) and of this library's code."""
+    digest = hashlib.sha1(code_digest().encode())
+    for name, size, mtime in storage.list_files(spark, source_dir):
+        digest.update(f"{name}|{size}|{mtime}\n".encode())
+    return digest.hexdigest()
+
+
 def open_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """The warehouse of ``source_dir``: built once, then reused while nothing changes.
 
-    The commit markers of the silver and platinum versions record the input
-    fingerprint; when both match the current one the stored layers are read
-    as they are, otherwise both layers are rebuilt.
+    Each layer is committed with the fingerprint of its input, which is compared on
+    every call; a layer with another one is rebuilt.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
-    if key not in _READY:
-        wh = Warehouse(spark, warehouse_root(spark, source_dir))
-        note = f"source {input_fingerprint(spark, source_dir)}"
-        if wh.commit_note("silver") == note and wh.commit_note("platinum") == note:
-            silver_counts = star_counts = None
-        else:
-            silver_counts = load_silver(wh, SourceTables(spark, source_dir), note=note)
-            star_counts = load_platinum(wh, wh.silver(), note=note)
-        _READY[key] = (wh, {"silver": silver_counts, "platinum": star_counts})
-    return _READY[key][0]
-
-
-def _counts(spark, source_dir, layer):
-    wh = open_warehouse(spark, source_dir)
-    known = _READY[(spark.sparkContext.applicationId, os.path.abspath(source_dir))][1]
-    if known[layer] is None:
-        tables = wh.silver() if layer == "silver" else wh.star()
-        known[layer] = {name: df.count() for name, df in tables.items()}
-    return known[layer]
+    wh = Warehouse(spark, warehouse_root(spark, source_dir) + "-reports")
+    note = f"source {input_fingerprint(spark, source_dir)}"
+    if wh.commit_note("silver") != note:
+        load_silver(wh, SourceTables(spark, source_dir), note=note)
+    if wh.commit_note("platinum") != note:
+        load_platinum(wh, wh.silver(), note=note)
+    return wh
 
 
 def _star(spark, source_dir):
@@ -104,21 +97,29 @@ def _count_rows(spark, counts: dict[str, int]) -> DataFrame:
 
 # ---------------------------------------------------------------- silver layer
 
-def _master(spark, source_dir, spec):
-    """A master's silver table, built from its own raw table alone."""
-    return sv.build_master(SourceTables(spark, source_dir)(spec.raw), spec, now_seconds())
+def _replace(spark, source_dir, layer, name, df):
+    """Store one table of a layer in place of its earlier contents; the other tables stay."""
+    write = Warehouse(spark, warehouse_root(spark, source_dir)).begin(layer)
+    stored = write.write(name, df)
+    replace_tables(write)
+    return stored
 
 
-def silver_operator(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _master(spark, source_dir, sv.OPERATOR)
+def _build_master(spark, source_dir, spec):
+    return sv.build_master(SourceTables(spark, source_dir)(spec.raw), spec, now_seconds())
 
 
-def silver_airport(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _master(spark, source_dir, sv.AIRPORT)
+def _master(spec):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return _replace(spark, source_dir, "silver", spec.name, _build_master(spark, source_dir, spec))
+    job.__name__ = f"silver_{spec.raw[4:]}"
+    job.__doc__ = f"Write the {spec.name} table from its own raw table alone."
+    return job
 
 
-def silver_aircraft(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _master(spark, source_dir, sv.AIRCRAFT)
+silver_operator = _master(sv.OPERATOR)
+silver_airport = _master(sv.AIRPORT)
+silver_aircraft = _master(sv.AIRCRAFT)
 
 
 def silver_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -152,9 +153,10 @@ def _entity_dim(name):
     spec = star.ENTITY_BY_NAME[name]
 
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return star.entity_dimension(_master(spark, source_dir, sv.SPECS[spec.silver]), spec)
+        members = _build_master(spark, source_dir, sv.SPECS[spec.silver])
+        return _replace(spark, source_dir, "platinum", name, star.entity_dimension(members, spec))
     job.__name__ = name
-    job.__doc__ = f"The {name} table, built from its master's raw table alone."
+    job.__doc__ = f"Write the {name} table from its master's raw table alone."
     return job
 
 
@@ -244,7 +246,7 @@ def check_column_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bronze_silver_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.bronze_silver_reconciliation(
-        _raw(spark, source_dir, *sv.SPEC_BY_RAW), _counts(spark, source_dir, "silver"))
+        _raw(spark, source_dir, *sv.SPEC_BY_RAW), {name: df.count() for name, df in _silver(spark, source_dir).items()})
 
 
 def incident_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -331,14 +333,21 @@ def recent_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def upsert_incident_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the update batch into a silver layer of its own and return the merged table.
 
-    The merge works on a separate warehouse (``<root>-merge``) so the reporting
-    warehouse of the same source is left as loaded.  The new silver version is
-    published only once the merged table is completely written.
+    The merge works on a branch, so the reporting warehouse of the same source is left as
+    loaded.  The merged table is published only once it is completely written.
     """
-    wh = Warehouse(spark, warehouse_root(spark, source_dir) + "-merge")
-    load_silver(wh, SourceTables(spark, source_dir))
     updates = _raw(spark, source_dir, "incident_report_updates")["incident_report_updates"]
-    return merge_incident_batch(wh, updates)
+    return merge_incident_batch(_branch(spark, source_dir, "merge"), updates)
+
+
+def _branch(spark, source_dir, name):
+    return open_warehouse(spark, source_dir).branch(f"{warehouse_root(spark, source_dir)}-{name}-{uuid.uuid4().hex[:8]}")
+
+
+def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the update batch to a branch of the whole warehouse and return its fact."""
+    updates = _raw(spark, source_dir, "incident_report_updates")["incident_report_updates"]
+    return apply_incident_batch(_branch(spark, source_dir, "incremental"), updates)
 
 
 # ---------------------------------------------------------------- approximate, graph, text

@@ -1,15 +1,16 @@
 """Layer storage and the loads that fill it.
 
-Each layer (bronze, silver, platinum) is written as a whole into a fresh
-version folder ``<root>/<layer>/v=<id>/<table>`` and published by a commit
-marker once every table is written and checked.  Readers always take the newest
-committed version, so a failed or interrupted load leaves the previous layer
-readable, and a rerun never appends to an earlier one.
+Tables are written into a fresh version folder ``<root>/<layer>/v=<id>/<table>``.  A commit is
+one small file below ``<root>/_commits`` that names the folder of every current table, of all
+layers.  Readers take the newest commit, so a failed or interrupted load leaves everything
+readable as it was, a rerun never appends, a single table can be replaced alone, and tables of
+several layers can change at the same moment.  One process at a time may write.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -20,7 +21,7 @@ from flightrisk import storage
 from flightrisk.plans import silver as sv
 from flightrisk.plans import star as st
 
-COMMIT_MARKER = "_COMMITTED"
+COMMITS = "_commits"
 SILVER_TABLES = ["RefOperator", "RefAirport", "RefAircraft", "IncidentReports"]
 PLATINUM_TABLES = st.DIM_NAMES + ["FactIncidents"]
 BRONZE_TABLES = ["ref_operator", "ref_airport", "ref_aircraft", "incident_reports"]
@@ -51,38 +52,42 @@ def run_concurrently(tasks: dict[str, Callable[[], object]], workers: int = 8) -
 
 
 class Warehouse:
-    """Versioned layer folders below ``root``."""
+    """Versioned tables below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.written: set[str] = set()          # version folders made by this object
+        self.after_commit: list[Callable[[], object]] = []
 
-    def layer_root(self, layer: str) -> str:
-        return f"{self.root}/{layer}"
+    def state(self) -> dict[str, dict]:
+        """Per layer its ``version``, ``note`` and ``tables`` (name to folder), as last committed."""
+        names = [name for name, _, _ in storage.list_files(self.spark, f"{self.root}/{COMMITS}") if name.endswith(".json")]
+        return json.loads(storage.read_marker(self.spark, f"{self.root}/{COMMITS}/{max(names)}")) if names else {}
+
+    def publish(self, state: dict[str, dict]) -> None:
+        """Make ``state`` the current one: the file appears under its name only when complete."""
+        storage.write_whole(self.spark, f"{self.root}/{COMMITS}/{new_version_id()}.json", json.dumps(state, indent=1))
+        for follow in self.after_commit:
+            follow()
 
     def current_version(self, layer: str) -> str | None:
-        for name in reversed(storage.list_dirs(self.spark, self.layer_root(layer))):
-            if name.startswith("v=") and storage.exists(
-                    self.spark, f"{self.layer_root(layer)}/{name}/{COMMIT_MARKER}"):
-                return name
-        return None
+        return self.state().get(layer, {}).get("version")
 
     def commit_note(self, layer: str) -> str | None:
-        """The note stored when the current version of ``layer`` was committed."""
-        version = self.current_version(layer)
-        if version is None:
-            return None
-        text = storage.read_marker(self.spark, f"{self.layer_root(layer)}/{version}/{COMMIT_MARKER}")
-        return text.split("\n", 1)[1] if "\n" in text else ""
+        """The note stored when ``layer`` was last committed as a whole."""
+        return self.state().get(layer, {}).get("note")
 
-    def table(self, layer: str, name: str) -> DataFrame:
-        version = self.current_version(layer)
-        if version is None:
-            raise LayerFailed(f"no committed {layer} layer under {self.root}")
-        return self.spark.read.parquet(f"{self.layer_root(layer)}/{version}/{name}")
+    def tables(self, layer: str, names: list[str] | None = None) -> dict[str, DataFrame]:
+        """The current tables of a layer, all from one commit."""
+        folders = self.state().get(layer, {}).get("tables", {})
+        missing = [name for name in names or [] if name not in folders]
+        if missing or not folders:
+            raise LayerFailed(f"no committed {layer} layer with {missing or 'tables'} under {self.root}")
+        return {name: self.spark.read.parquet(folders[name]) for name in names or folders}
 
-    def tables(self, layer: str, names: list[str]) -> dict[str, DataFrame]:
-        return {n: self.table(layer, n) for n in names}
+    def table(self, layer: str, name: str) -> DataFrame:
+        return self.tables(layer, [name])[name]
 
     def silver(self) -> dict[str, DataFrame]:
         return self.tables("silver", SILVER_TABLES)
@@ -93,15 +98,23 @@ class Warehouse:
     def begin(self, layer: str) -> "LayerWrite":
         return LayerWrite(self, layer)
 
+    def branch(self, root: str) -> "Warehouse":
+        """Another warehouse that starts with this one's current tables, without copying them."""
+        other = Warehouse(self.spark, root)
+        other.publish(self.state())
+        return other
+
 
 class LayerWrite:
-    """Writes the tables of one new layer version; ``commit`` publishes them."""
+    """Writes tables of one new layer version; a commit publishes them."""
 
     def __init__(self, warehouse: Warehouse, layer: str):
         self.wh = warehouse
         self.layer = layer
-        self.path = f"{warehouse.layer_root(layer)}/v={new_version_id()}"
+        self.version = f"v={new_version_id()}"
+        self.path = f"{warehouse.root}/{layer}/{self.version}"
         self.written: dict[str, DataFrame] = {}
+        warehouse.written.add(self.path)
 
     def write(self, name: str, df: DataFrame, sort_within: list[str] | None = None) -> DataFrame:
         """Write one table and return it read back from storage (lineage cut)."""
@@ -115,9 +128,19 @@ class LayerWrite:
         return run_concurrently({name: df.count for name, df in self.written.items()})
 
     def commit(self, note: str = "") -> None:
-        """Publish this version; ``note`` is kept in the marker (e.g. the input fingerprint)."""
-        storage.write_marker(self.wh.spark, f"{self.path}/{COMMIT_MARKER}",
-                             f"{now_seconds()}\n{note}")
+        """Publish this version as the whole layer; ``note`` is kept with it (e.g. the input fingerprint)."""
+        tables = {name: f"{self.path}/{name}" for name in self.written}
+        self.wh.publish(self.wh.state() | {self.layer: {"version": self.version, "note": note, "tables": tables}})
+
+
+def replace_tables(*writes: LayerWrite) -> None:
+    """Publish the written tables of one or more layers at the same moment; all other tables stay."""
+    state = writes[0].wh.state()
+    for write in writes:
+        layer = state.get(write.layer, {"note": "", "tables": {}})
+        tables = layer["tables"] | {name: f"{write.path}/{name}" for name in write.written}
+        state[write.layer] = layer | {"version": write.version, "tables": tables}
+    writes[0].wh.publish(state)
 
 
 RawReader = Callable[[str], DataFrame]

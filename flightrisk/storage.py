@@ -39,6 +39,20 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def write_whole(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that readers see either whole or not at all."""
+    folder, name = path.rsplit("/", 1)
+    write_marker(spark, f"{folder}/.{name}", text)
+    fs, hidden = _fs_and_path(spark, f"{folder}/.{name}")
+    if not fs.rename(hidden, _fs_and_path(spark, path)[1]):
+        raise OSError(f"could not publish {path}")
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def read_marker(spark: SparkSession, path: str) -> str:
     fs, hpath = _fs_and_path(spark, path)
     stream = fs.open(hpath)

@@ -9,13 +9,11 @@ def test_open_warehouse_reuses_then_rebuilds_on_changed_input(spark, sf_small, s
         spark.read.parquet(f"{sf_small}/{name}.parquet").write.parquet(f"{source}/{name}.parquet")
     wh = jobs.open_warehouse(spark, source)
     first = (wh.current_version("silver"), wh.current_version("platinum"))
-    jobs._READY.clear()
     wh = jobs.open_warehouse(spark, source)
     assert (wh.current_version("silver"), wh.current_version("platinum")) == first
 
     extra = spark.read.parquet(f"{sf_small}/incident_reports.parquet").limit(5)
     extra.write.mode("append").parquet(f"{source}/incident_reports.parquet")
-    jobs._READY.clear()
     wh = jobs.open_warehouse(spark, source)
     assert wh.current_version("silver") != first[0]
     assert wh.current_version("platinum") != first[1]
