@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 
 from flightrisk import storage
 from flightrisk.operators.checks import union_all
-from flightrisk.plans import analytics, approx, audit, history, linking, ml, quality, reports, star, text
+from flightrisk.plans import (airframes, analytics, approx, audit, catalog, history, linking, ml, quality, reports, retention,
+                              star, text, views)
 from flightrisk.plans import silver as sv
 from flightrisk.plans.merge import apply_incident_batch, merge_incident_batch
-from flightrisk.plans.warehouse import Warehouse, load_platinum, load_silver, now_seconds, replace_tables
+from flightrisk.plans.warehouse import BRONZE_TABLES, Warehouse, load_platinum, load_silver, now_seconds, replace_tables
 from flightrisk.schemas import LOG_TABLES
 from flightrisk.session import shared_dir
 from flightrisk.sources.tables import SourceTables
@@ -205,6 +206,12 @@ def investigation_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.investigation_backlog(_silver(spark, source_dir)["IncidentReports"])
 
 
+def publish_reporting_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the six reporting views as ``gold.<name>`` and return their totals."""
+    views.publish_views(open_warehouse(spark, source_dir))
+    return views.view_totals(spark)
+
+
 # ---------------------------------------------------------------- quality and constraints
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -242,8 +249,19 @@ def check_column_rules(spark: SparkSession, source_dir: str) -> DataFrame:
                                       _logs(spark, source_dir))
 
 
+def warehouse_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile of every column of the raw, silver and star tables."""
+    layers = {"bronze": _raw(spark, source_dir, *BRONZE_TABLES), "silver": _silver(spark, source_dir),
+              "platinum": _star(spark, source_dir)}
+    return catalog.warehouse_catalog({f"{layer}.{name}": df for layer, tables in layers.items() for name, df in tables.items()})
+
+
 # ---------------------------------------------------------------- audits
 
+def aircraft_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return airframes.aircraft_history(_raw(spark, source_dir, "ref_aircraft")["ref_aircraft"])
+
+
 def bronze_silver_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.bronze_silver_reconciliation(
         _raw(spark, source_dir, *sv.SPEC_BY_RAW), {name: df.count() for name, df in _silver(spark, source_dir).items()})
@@ -328,6 +346,16 @@ def recent_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.recent_run_summary(history.run_summary(logs["run_log"], logs["step_log"]))
 
 
+def layer_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    tables = _raw(spark, source_dir, "step_log", "step_table_count_log", "layer_files")
+    return retention.layer_versions(*tables.values())
+
+
+def expire_layer_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Files that retention removes when each layer keeps its current version only."""
+    return retention.expired_files(*_raw(spark, source_dir, "step_log", "layer_files").values())
+
+
 # ---------------------------------------------------------------- merges
 
 def upsert_incident_updates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def approx_casualty_quantiles(star: Star, accuracy: int = 10_000) -> DataFrame:
     error of at most 1/``accuracy`` of the year's incidents.
     """
     base = reports.dated_fact(star, severity=False)
-    cas = (zero_if_null(F.col("InjuriesCount")) + zero_if_null(F.col("FatalitiesCount"))).cast("int")
+    cas = zero_if_null(F.col("InjuriesCount")).cast("long") + zero_if_null(F.col("FatalitiesCount"))
     q = F.percentile_approx(cas, [0.5, 0.9, 0.99], accuracy)
     agg = base.groupBy("IncidentYear").agg(F.count(F.lit(1)).alias("Incidents"), q.alias("_q"))
     return agg.select("IncidentYear", "Incidents",

@@ -152,17 +152,37 @@ def step_failure_reasons(steps: DataFrame) -> DataFrame:
         F.max("StartTime").alias("LastSeen"))
 
 
+def with_previous_count(counts: DataFrame) -> DataFrame:
+    """Add PreviousRowCount: the count of the same table's snapshot before, by LoggedAt and CountLogId.
+
+    Snapshots are ordered month by month, and a month's first one takes over the last count
+    of the month before it, so that no task holds the whole history of a table.
+    """
+    dated = counts.withColumn("_month", F.date_trunc("month", "LoggedAt"))
+    within = Window.partitionBy("TableName", "_month").orderBy("LoggedAt", "CountLogId")
+    lasts = dated.groupBy("TableName", "_month").agg(
+        F.max_by("RowCountValue", F.struct("LoggedAt", "CountLogId")).alias("_last"))
+    earlier = lasts.withColumn("_carried", F.lag("_last").over(Window.partitionBy("TableName").orderBy("_month"))).drop("_last")
+    placed = dated.withColumn("_place", F.row_number().over(within)).withColumn("_before", F.lag("RowCountValue").over(within))
+    return placed.join(earlier, ["TableName", "_month"]).withColumn(
+        "PreviousRowCount", F.when(F.col("_place") == 1, F.col("_carried")).otherwise(F.col("_before"))).select(
+        *counts.columns, "PreviousRowCount")
+
+
 def row_count_drift(counts: DataFrame, steps: DataFrame, threshold: str = "0.1") -> DataFrame:
     """Snapshots whose count moved more than ``threshold`` from the table's previous one."""
-    w = Window.partitionBy("TableName").orderBy("LoggedAt", "CountLogId")
-    prev = F.lag("RowCountValue").over(w)
-    with_prev = counts.withColumn("PreviousRowCount", prev)
     ratio = rounded_ratio(F.col("RowCountValue") - F.col("PreviousRowCount"),
                           F.col("PreviousRowCount"), scale=4, precision=18)
-    flagged = with_prev.withColumn("ChangeRatio", ratio).where(
+    flagged = with_previous_count(counts).withColumn("ChangeRatio", ratio).where(
         (F.abs(F.col("ChangeRatio")) > F.lit(threshold).cast("decimal(18,4)"))
         | ((F.col("PreviousRowCount") == 0) & (F.col("RowCountValue") != 0)))
     owners = steps.select(F.col("StepLogId").alias("_sid"), "RunId")
     out = flagged.join(owners, flagged["StepLogId"] == owners["_sid"], "left")
     return out.select("CountLogId", "TableName", "RunId", "LoggedAt", "RowCountValue",
                       "PreviousRowCount", "ChangeRatio")
+
+
+def snapshots_by_run(runs: DataFrame, steps: DataFrame, counts: DataFrame) -> DataFrame:
+    """Every run's steps and the row counts that they logged; a step without any keeps one row."""
+    return (runs.select("RunId", "RunStatus").join(steps.select("RunId", "StepLogId", "StepName", "StepStatus"), "RunId")
+            .join(counts.select("StepLogId", "TableName", "RowCountValue"), "StepLogId", "left").drop("StepLogId"))

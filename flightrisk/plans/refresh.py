@@ -7,6 +7,7 @@ from them on read, because Parquet rows cannot be updated in place.
 
 from __future__ import annotations
 
+import datetime as dt
 import getpass
 import socket
 
@@ -46,13 +47,15 @@ COUNT_EVENT = StructType([
     StructField("TableName", StringType()), StructField("RowCountValue", LongType()),
     StructField("LoggedAt", TimestampNTZType()),
 ])
-STEPS = {"bronze": ("bronze_load", "bronze.load_bronze"),
-         "silver": ("silver_load", "silver.load_silver"),
-         "platinum": ("platinum_load", "platinum.load_platinum")}
+VERSION_EVENT = StructType([
+    StructField("StepLogId", LongType()), StructField("Layer", StringType()), StructField("Folder", StringType()),
+])
+STEPS = {"bronze": ("Bronze", "bronze.load_bronze"),
+         "silver": ("Silver", "silver.load_silver"),
+         "platinum": ("Platinum", "platinum.load_platinum")}
 
 
 def _now():
-    import datetime as dt
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
@@ -112,6 +115,22 @@ class RunHistory:
         rows = [(first + i, step_id, name, int(n), at) for i, (name, n) in enumerate(counts.items())]
         self._append("table_counts", rows, COUNT_EVENT)
 
+    def log_versions(self, step_id: int, layer: str, folders: set[str]) -> None:
+        if folders:
+            self._append("versions", [(step_id, layer, folder) for folder in sorted(folders)], VERSION_EVENT)
+
+    def layer_files(self) -> DataFrame:
+        """One row per data file that the logged steps wrote and that still exists."""
+        rows = []
+        for step_id, layer, folder in map(tuple, self._read("versions", VERSION_EVENT).orderBy("StepLogId", "Folder").collect()):
+            for name, size, written in storage.list_files(self.spark, folder):
+                table, file = name.rsplit("/", 1)
+                if not file.startswith(("_", ".")):
+                    at = dt.datetime.fromtimestamp(written / 1000, dt.timezone.utc).replace(tzinfo=None)
+                    rows.append((len(rows) + 1, step_id, f"{layer}.{table}", file, folder, size, at))
+        return self.spark.createDataFrame(rows, "FileId long, StepLogId long, TableName string, FileName string, "
+                                                "Folder string, SizeBytes long, WrittenAt timestamp_ntz")
+
     def run_log(self) -> DataFrame:
         return fold_run_events(self._read("run_events", RUN_EVENT))
 
@@ -203,12 +222,14 @@ def refresh_warehouse(wh: Warehouse, paths: dict[str, str], load_time: str | Non
     ]
     try:
         for layer, run in layers:
-            step_id = history.start_step(run_id, layer)
+            step_id, before = history.start_step(run_id, layer), set(wh.written)
             try:
                 counts = run()
             except Exception as exc:
+                history.log_versions(step_id, layer, wh.written - before)
                 history.end_step(step_id, run_id, "Failed", error=str(exc)[:ERROR_WIDTH])
                 raise
+            history.log_versions(step_id, layer, wh.written - before)
             history.end_step(step_id, run_id, "Succeeded", rows=sum(counts.values()))
             history.log_counts(step_id, {f"{layer}.{t}": n for t, n in counts.items()})
             results += [(layer, t, n) for t, n in counts.items()]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from flightrisk.functions.risk import casualty_flags, mask_label
 from flightrisk.operators.aggregates import finish_risk, risk_aggregates
 from flightrisk.operators.joins import lookup
+from flightrisk.plans.star import CATEGORY_DIMS
 
 Star = dict[str, DataFrame]
 
@@ -127,64 +128,37 @@ def casualty_totals_by_year(star: Star) -> DataFrame:
     return finish_risk(agg, ["IncidentYear"])
 
 
+# Attributes of the detail view: per dimension its key and, by output name, the columns shown.
+DETAIL = {
+    "DimDate": ("DateKey", {
+        "IncidentDate": "Date", "IncidentYear": "Year", "IncidentQuarter": "Quarter", "IncidentMonth": "Month",
+        "IncidentMonthName": "MonthName", "IncidentDay": "Day", "IncidentWeekdayNum": "WeekdayNum",
+        "IncidentWeekdayName": "WeekdayName"}),
+    "DimAirport": ("AirportKey", {
+        "AirportCode": "AirportCode", "IataCode": "IataCode", "AirportName": "AirportName", "AirportCity": "City",
+        "AirportStateProvince": "StateProvince", "AirportCountry": "Country", "AirportRegion": "Region",
+        "AirportLatitude": "Latitude", "AirportLongitude": "Longitude", "AirportElevationFt": "ElevationFt",
+        "AirportType": "AirportType", "AirportIsActive": "IsActive"}),
+    "DimOperator": ("OperatorKey", {
+        "OperatorCode": "OperatorCode", "OperatorName": "OperatorName", "OperatorType": "OperatorType",
+        "OperatorCountry": "Country", "OperatorFoundedYear": "FoundedYear", "OperatorFleetSize": "FleetSize",
+        "OperatorAlliance": "Alliance", "OperatorIsActive": "IsActive"}),
+    "DimAircraft": ("AircraftKey", {
+        "AircraftRegistration": "AircraftRegistration", "AircraftTypeCode": "AircraftTypeCode",
+        "AircraftManufacturer": "Manufacturer", "AircraftModel": "Model", "AircraftManufactureYear": "ManufactureYear",
+        "AircraftEngineType": "EngineType", "AircraftEngineCount": "EngineCount",
+        "AircraftMaxSeatingCapacity": "MaxSeatingCapacity", "AircraftCategory": "AircraftCategory",
+        "AircraftIsActive": "IsActive"}),
+    **{spec.name: (spec.key, {spec.column: spec.column}) for spec in CATEGORY_DIMS},
+}
+
+
 def incident_detail(star: Star) -> DataFrame:
     """One row per incident with every dimension attribute (66 columns), nothing masked."""
-    fact = star["FactIncidents"]
-
-    def attach(df, dim_name, key, cols):
-        side = star[dim_name].select(F.col(key).alias(f"_k_{key}"), *cols)
-        return lookup(df, side, key, f"_k_{key}").drop(f"_k_{key}")
-
-    df = attach(fact, "DimDate", "DateKey", [
-        F.col("Date").alias("IncidentDate"), F.col("Year").alias("IncidentYear"),
-        F.col("Quarter").alias("IncidentQuarter"), F.col("Month").alias("IncidentMonth"),
-        F.col("MonthName").alias("IncidentMonthName"), F.col("Day").alias("IncidentDay"),
-        F.col("WeekdayNum").alias("IncidentWeekdayNum"),
-        F.col("WeekdayName").alias("IncidentWeekdayName")])
-    df = attach(df, "DimAirport", "AirportKey", [
-        "AirportCode", "IataCode", "AirportName", F.col("City").alias("AirportCity"),
-        F.col("StateProvince").alias("AirportStateProvince"),
-        F.col("Country").alias("AirportCountry"), F.col("Region").alias("AirportRegion"),
-        F.col("Latitude").alias("AirportLatitude"), F.col("Longitude").alias("AirportLongitude"),
-        F.col("ElevationFt").alias("AirportElevationFt"), "AirportType",
-        F.col("IsActive").alias("AirportIsActive")])
-    df = attach(df, "DimOperator", "OperatorKey", [
-        "OperatorCode", "OperatorName", "OperatorType", F.col("Country").alias("OperatorCountry"),
-        F.col("FoundedYear").alias("OperatorFoundedYear"),
-        F.col("FleetSize").alias("OperatorFleetSize"), F.col("Alliance").alias("OperatorAlliance"),
-        F.col("IsActive").alias("OperatorIsActive")])
-    df = attach(df, "DimAircraft", "AircraftKey", [
-        "AircraftRegistration", "AircraftTypeCode",
-        F.col("Manufacturer").alias("AircraftManufacturer"), F.col("Model").alias("AircraftModel"),
-        F.col("ManufactureYear").alias("AircraftManufactureYear"),
-        F.col("EngineType").alias("AircraftEngineType"),
-        F.col("EngineCount").alias("AircraftEngineCount"),
-        F.col("MaxSeatingCapacity").alias("AircraftMaxSeatingCapacity"), "AircraftCategory",
-        F.col("IsActive").alias("AircraftIsActive")])
-    for dim_name, key, label in [
-            ("DimEventType", "EventTypeKey", "EventType"),
-            ("DimSeverity", "SeverityKey", "SeverityLevel"),
-            ("DimPhaseOfFlight", "PhaseOfFlightKey", "PhaseOfFlight"),
-            ("DimAircraftDamageLevel", "AircraftDamageLevelKey", "AircraftDamageLevel"),
-            ("DimWeatherCondition", "WeatherConditionKey", "WeatherCondition"),
-            ("DimReportedBy", "ReportedByKey", "ReportedBy"),
-            ("DimInvestigationStatus", "InvestigationStatusKey", "InvestigationStatus")]:
-        df = attach(df, dim_name, key, [label])
-    inj, fat = F.col("InjuriesCount"), F.col("FatalitiesCount")
-    return df.select(
-        "IncidentId", "ReportNumber", "FlightNumber",
-        "DateKey", "IncidentDate", "IncidentYear", "IncidentQuarter", "IncidentMonth",
-        "IncidentMonthName", "IncidentDay", "IncidentWeekdayNum", "IncidentWeekdayName",
-        "AirportKey", "AirportCode", "IataCode", "AirportName", "AirportCity",
-        "AirportStateProvince", "AirportCountry", "AirportRegion", "AirportLatitude",
-        "AirportLongitude", "AirportElevationFt", "AirportType", "AirportIsActive",
-        "OperatorKey", "OperatorCode", "OperatorName", "OperatorType", "OperatorCountry",
-        "OperatorFoundedYear", "OperatorFleetSize", "OperatorAlliance", "OperatorIsActive",
-        "AircraftKey", "AircraftRegistration", "AircraftTypeCode", "AircraftManufacturer",
-        "AircraftModel", "AircraftManufactureYear", "AircraftEngineType", "AircraftEngineCount",
-        "AircraftMaxSeatingCapacity", "AircraftCategory", "AircraftIsActive",
-        "EventTypeKey", "EventType", "SeverityKey", "SeverityLevel", "PhaseOfFlightKey",
-        "PhaseOfFlight", "AircraftDamageLevelKey", "AircraftDamageLevel", "WeatherConditionKey",
-        "WeatherCondition", "ReportedByKey", "ReportedBy", "InvestigationStatusKey",
-        "InvestigationStatus", "InjuriesCount", "FatalitiesCount", *casualty_flags(inj, fat),
-        "Narrative")
+    df, shown = star["FactIncidents"], []
+    for name, (key, attributes) in DETAIL.items():
+        side = star[name].select(F.col(key).alias("_member"), *(F.col(c).alias(out) for out, c in attributes.items()))
+        df = lookup(df, side, key, "_member").drop("_member")
+        shown += [key, *attributes]
+    return df.select("IncidentId", "ReportNumber", "FlightNumber", *shown, "InjuriesCount", "FatalitiesCount",
+                     *casualty_flags(F.col("InjuriesCount"), F.col("FatalitiesCount")), "Narrative")

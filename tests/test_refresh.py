@@ -77,6 +77,6 @@ def test_refresh_logs_and_stops_at_first_failed_layer(spark, scratch):
     assert [runs[k]["RunStatus"] for k in sorted(runs)] == ["Succeeded", "Failed"]
     assert runs[2]["ErrorMessage"] and len(runs[2]["ErrorMessage"]) <= 4000
     steps = sorted((r["RunId"], r["StepName"], r["StepStatus"]) for r in history.step_log().collect())
-    assert steps == [(1, "bronze_load", "Succeeded"), (1, "platinum_load", "Succeeded"),
-                     (1, "silver_load", "Succeeded"), (2, "bronze_load", "Failed")]
+    assert steps == [(1, "Bronze", "Succeeded"), (1, "Platinum", "Succeeded"),
+                     (1, "Silver", "Succeeded"), (2, "Bronze", "Failed")]
     assert history.table_count_log().count() == 20
