@@ -48,7 +48,7 @@ def grown_category_dimensions(dims: dict[str, DataFrame], incidents: DataFrame)
         F.col("label").isNotNull() & not_unknown_label(F.col("label"))).distinct()
     known = union_all([labelled(dims[spec.name], spec) for spec in st.CATEGORY_DIMS])
     added = number_within_groups(seen.join(known, ["dim", "label"], "left_anti"), "dim", "label", "number")
-    tops = union_all([dims[spec.name].agg(F.lit(spec.name), F.greatest(F.max(spec.key), F.lit(0))) for spec in st.CATEGORY_DIMS])
+    tops = union_all([dims[spec.name].agg(F.lit(spec.name).alias("dim"), F.greatest(F.max(spec.key), F.lit(0)).alias("top")) for spec in st.CATEGORY_DIMS])
     top = dict(map(tuple, tops.collect()))
     return {spec.name: dims[spec.name].unionByName(added.where(F.col("dim") == spec.name).select(
         (F.col("number") + top[spec.name]).cast("int").alias(spec.key), F.col("label").alias(spec.column)))
