@@ -67,14 +67,6 @@ def orphans_many(pairs: list[tuple[str, DataFrame, str, DataFrame, str]]) -> Dat
     return counted.join(parents, cond, "left_anti")
 
 
-def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """(KeyValue, IssueCount) for child values that are NULL or have no parent row."""
-    values = child.groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("IssueCount"))
-    keys = parent.select(F.col(parent_column).alias("_p")).distinct()
-    missing = values.join(keys, values["_v"] == keys["_p"], "left_anti")
-    return missing.select(F.col("_v").cast("string").alias("KeyValue"), "IssueCount")
-
-
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 

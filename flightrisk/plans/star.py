@@ -96,17 +96,10 @@ def entity_dimension(silver: DataFrame, spec: EntityDim) -> DataFrame:
     return with_unknown_member(dim, {spec.key: -1, **spec.unknown})
 
 
-def category_dimension(incidents: DataFrame, spec: CategoryDim) -> DataFrame:
-    """Distinct observed labels numbered 1..N alphabetically, plus Unknown (-1)."""
-    labels = distinct_values(incidents, spec.column).where(not_unknown_label(F.col(spec.column)))
-    dim = number_in_order(labels, spec.column, spec.key)
-    return with_unknown_member(dim, {spec.key: -1, spec.column: "Unknown"})
-
-
 def category_dimensions(incidents: DataFrame, specs=CATEGORY_DIMS) -> dict[str, DataFrame]:
-    """All category dimensions at once: one distinct pass and one numbering job.
+    """Distinct observed labels numbered 1..N alphabetically, plus Unknown (-1).
 
-    Equal to ``category_dimension`` applied to each spec.
+    All dimensions share one distinct pass and one numbering job.
     """
     labels = union_all([
         incidents.select(F.lit(spec.name).alias("_dim"), F.col(spec.column).alias("_label"))

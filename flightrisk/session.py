@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # very long documents fill a batch of many rows; this bounds it by bytes
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 

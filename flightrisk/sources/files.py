@@ -1,4 +1,4 @@
-"""Landing of source files and whole-table replacement.
+"""Landing of source files.
 
 Source files arrive as JSON arrays of flat objects (masters) and a quoted CSV
 with a header (incidents).  Both are read with a fixed all-text schema, so a
@@ -41,10 +41,3 @@ def scan_csv(spark: SparkSession, path: str, table: str, multi_line: bool = True
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path))
-
-
-def overwrite_table(df: DataFrame, path: str, sort_within: list[str] | None = None) -> None:
-    """Replace the table stored at ``path`` with ``df`` (idempotent on rerun)."""
-    if sort_within:
-        df = df.sortWithinPartitions(*sort_within)
-    df.write.mode("overwrite").parquet(path)
