@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightrisk.functions.cleaning import code, fold_key, is_blank, record_time
@@ -10,6 +10,17 @@ from flightrisk.functions.cleaning import code, fold_key, is_blank, record_time
 KEY = "_key"
 
 
+def _choice_terms(columns: list[str], key_col: str, created_col: str,
+                  created_formats: list[str], row: str = "") -> list[tuple[Column, bool]]:
+    """What the choice among repeated rows compares, in turn, and whether the larger value wins.
+
+    ``row`` is the prefix of the columns if they are fields of a struct.
+    """
+    others = [c for c in columns if c not in (key_col, created_col, KEY)]
+    return ([(fold_key(row + key_col), True), (record_time(row + created_col, created_formats), True)]
+            + [(F.col(row + c), False) for c in [*others, key_col, created_col]])
+
+
 def choice_order(df: DataFrame, key_col: str, created_col: str,
                  created_formats: list[str]) -> list:
     """Preference among rows sharing a key, best first.
@@ -19,11 +30,18 @@ def choice_order(df: DataFrame, key_col: str, created_col: str,
     ascending with NULLs last; the raw key and record text close the order so
     the choice is total and repeatable.
     """
-    others = [c for c in df.columns if c not in (key_col, created_col, KEY)]
-    return ([fold_key(key_col).desc(),
-             record_time(created_col, created_formats).desc_nulls_last()]
-            + [F.col(c).asc_nulls_last() for c in others]
-            + [F.col(key_col).asc_nulls_last(), F.col(created_col).asc_nulls_last()])
+    return [value.desc_nulls_last() if larger else value.asc_nulls_last()
+            for value, larger in _choice_terms(df.columns, key_col, created_col, created_formats)]
+
+
+def is_preferred(row: str, other: str, columns: list[str], key_col: str, created_col: str,
+                 created_formats: list[str]) -> Column:
+    """True if the struct column ``row`` comes before ``other`` in ``choice_order``; False for equal rows."""
+    def wins(a: Column, b: Column, larger: bool) -> Column:
+        return F.when(~a.eqNullSafe(b), F.coalesce(a > b if larger else a < b, b.isNull()))
+
+    pairs = zip(*(_choice_terms(columns, key_col, created_col, created_formats, f"{r}.") for r in (row, other)))
+    return F.coalesce(*[wins(a, b, larger) for (a, larger), (b, _) in pairs], F.lit(False))
 
 
 def drop_blank_keys(df: DataFrame, key_col: str) -> DataFrame:

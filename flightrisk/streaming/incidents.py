@@ -1,142 +1,67 @@
 """Keep silver incidents, the operator safety view and daily counts current
 from an append-only stream of raw incident report files.
 
-One stateful operator, keyed by the normalised incident id, holds the raw row
-that the silver rules currently prefer for each incident.  When a new row wins,
-it emits the new winner together with the one it replaces.  The micro-batch
-sink then writes
-
-* the new winners as silver rows (a change log; the current table is the
-  newest change per incident),
-* signed contributions to the (year, operator) risk block: +1 for the new
-  winner and -1 for the replaced one, so an incident moves between groups and
-  is never counted twice, and
-* signed contributions to the per-day counts (by event date, not arrival, with
-  no watermark: reports years late are still counted).
-
-State lives in the stream checkpoint below the shared folder, and each batch's
-output is written idempotently (see ``sinks``), so a stop and restart neither
-skips nor repeats input.
+Each micro-batch is merged into the stored tables by DataFrame operations alone:
+
+* the raw rows of the batch are reduced to one per incident and compared with the
+  stored row of the same incident, by the choice order of the silver layer;
+* the incidents are stored in buckets by a hash of their id, and only buckets with
+  a changed incident are written again;
+* the yearly risk sums and the daily counts gain the new values of changed incidents
+  and lose the old ones, so that an incident moves between groups and is never counted
+  twice.  Counts are by event date, however late a report comes.
+
+All that a batch wrote takes effect at once, by a small commit file that names the
+folders in use.  A batch that is replayed after its commit is skipped; one that
+failed before it leaves nothing that readers see.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import uuid
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from flightrisk.functions import cleaning as cl
+from flightrisk import storage
 from flightrisk.functions.risk import (SEVERITY_BUCKETS, has_casualties, has_fatalities,
                                        has_injuries, mask_label)
 from flightrisk.operators.aggregates import finish_risk
+from flightrisk.operators.dedupe import is_preferred
 from flightrisk.operators.joins import lookup
 from flightrisk.plans import silver as sv
 from flightrisk.plans.warehouse import now_seconds
 from flightrisk.schemas import RAW_COLUMNS, raw_schema
-from flightrisk.streaming.sinks import write_batch_partition
 
 RAW = RAW_COLUMNS["incident_reports"]
-ORDER_EXTRA = ["_fold", "_ts"]
-STATE_COLS = RAW + ORDER_EXTRA
-OTHERS = [c for c in RAW if c not in ("incident_id", "created_at")]
+BUCKETS = 16
 
-STATE_SCHEMA = StructType([StructField(c, StringType()) for c in RAW + ["_fold"]]
-                          + [StructField("_ts", LongType())])
-# The stateful step emits the new and the replaced raw row, each packed as a
-# JSON array of the raw values (NULLs kept), so every group yields a narrow
-# four-column frame; the rows are unpacked on the JVM with from_json.
-OUT_SCHEMA = StructType([StructField("_key", StringType()), StructField("n_row", StringType()),
-                         StructField("has_prev", BooleanType()), StructField("o_row", StringType())])
+RISK_SUMS = ["IncidentCount", "TotalInjuries", "TotalFatalities", "InjuryIncidentCount",
+             "FatalIncidentCount", "CasualtyIncidentCount",
+             *[f"{s.title()}SeverityIncidentCount" for s in SEVERITY_BUCKETS],
+             "UnknownSeverityIncidentCount"]
+DAILY_SUMS = ["IncidentCount", "FatalIncidentCount"]
 
-RISK_DELTAS = ["IncidentCount", "TotalInjuries", "TotalFatalities", "InjuryIncidentCount",
-               "FatalIncidentCount", "CasualtyIncidentCount",
-               *[f"{s.title()}SeverityIncidentCount" for s in SEVERITY_BUCKETS],
-               "UnknownSeverityIncidentCount"]
 
+def silver_candidates(batch: DataFrame, aircraft: DataFrame, load_time: str) -> DataFrame:
+    """Silver rows of the raw rows that a batch prefers, each with its raw row in ``raw``."""
+    kept = sv.kept_raw_rows(batch, sv.INCIDENTS)
+    cleaned = kept.select(*sv.cleaned_columns(sv.INCIDENTS), F.struct(*RAW).alias("raw"))
+    return sv.stamp_load_time(sv.apply_master_override(cleaned, aircraft), load_time)
 
-OUT_COLS = [f.name for f in OUT_SCHEMA.fields]
-_IDX = {c: i for i, c in enumerate(STATE_COLS)}
-_FOLD, _TS = _IDX["_fold"], _IDX["_ts"]
-_TAIL = [_IDX[c] for c in OTHERS + ["incident_id", "created_at"]]
-_NRAW = len(RAW)
 
-
-def _clean(v):
-    """pandas missing values (None or NaN) as None; record seconds as int."""
-    if v is None or v != v:
-        return None
-    return v
-
-
-def prefer(a: tuple, b: tuple) -> bool:
-    """True when raw row ``a`` is preferred over ``b`` by the silver choice order.
-
-    Rows are tuples in ``STATE_COLS`` order; ``_fold`` is upper(rtrim(raw id))
-    and ``_ts`` the parsed record time in seconds, both computed by Spark.
-    """
-    if a[_FOLD] != b[_FOLD]:
-        return a[_FOLD] > b[_FOLD]
-    ta, tb = a[_TS], b[_TS]
-    if ta != tb:
-        if ta is None or tb is None:
-            return tb is None
-        return ta > tb
-    for i in _TAIL:
-        va, vb = a[i], b[i]
-        if va != vb:
-            if va is None or vb is None:
-                return vb is None
-            return va < vb
-    return False
-
-
-def choose_rows(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold this batch's rows of one incident into its current winner."""
-    prev = tuple(_clean(v) for v in state.get) if state.exists else None
-    best = prev
-    for pdf in batches:
-        for row in zip(*[pdf[c].tolist() for c in STATE_COLS]):
-            row = tuple(_clean(v) for v in row)
-            if row[_TS] is not None:
-                row = row[:_TS] + (int(row[_TS]),) + row[_TS + 1:]
-            if best is None or prefer(row, best):
-                best = row
-    if best is prev:
-        return
-    state.update(best)
-    out = np.empty((1, 4), dtype=object)
-    out[0, :] = (key[0], json.dumps(best[:_NRAW]), prev is not None,
-                 json.dumps(prev[:_NRAW]) if prev is not None else None)
-    yield pd.DataFrame(out, columns=OUT_COLS)
-
-
-def winners_stream(stream: DataFrame) -> DataFrame:
-    """Changed winners per incident, from a stream of raw incident rows."""
-    prepared = stream.where(~cl.is_blank("incident_id")).select(
-        cl.code("incident_id").alias("_key"), *RAW,
-        cl.fold_key("incident_id").alias("_fold"),
-        cl.seconds_since_epoch(
-            cl.record_time("created_at", cl.INCIDENT_CREATED_FORMATS)).alias("_ts"))
-    return prepared.groupBy("_key").applyInPandasWithState(
-        choose_rows, OUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-
-
-def _silver_rows(raw_rows: DataFrame, aircraft: DataFrame, load_time: str) -> DataFrame:
-    cleaned = raw_rows.select(*sv.cleaned_columns(sv.INCIDENTS))
-    return sv.apply_master_override(cleaned, aircraft).withColumn(
-        "DwhLoadDate", sv.load_time_literal(load_time))
-
-
-def _side(batch: DataFrame, prefix: str) -> DataFrame:
-    """The raw columns of the new (``n_``) or replaced (``o_``) row of each change."""
-    values = F.from_json(F.col(f"{prefix}row"), "array<string>")
-    return batch.select(*[F.element_at(values, i + 1).alias(c) for i, c in enumerate(RAW)])
+def changed_incidents(candidates: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """(new, old) for each candidate that is new or preferred to its stored row; ``old`` is null for new ones."""
+    new = candidates.select(F.struct(*candidates.columns).alias("new"))
+    if stored is None:
+        return new.withColumn("old", F.lit(None).cast(new.schema["new"].dataType))
+    # only stored rows of incidents in the batch are moved to the join
+    met = stored.join(candidates.select("IncidentId"), "IncidentId", "left_semi")
+    old = met.select(F.struct(*candidates.columns).alias("old"))
+    wins = is_preferred("new.raw", "old.raw", RAW, sv.INCIDENTS.key, "created_at", list(sv.INCIDENTS.created_formats))
+    return (new.join(old, F.col("new.IncidentId") == F.col("old.IncidentId"), "left")
+            .where(F.col("old").isNull() | wins))
 
 
 def _risk_terms(silver_rows: DataFrame, sign: int, operators: DataFrame) -> DataFrame:
@@ -174,66 +99,112 @@ def _daily_terms(silver_rows: DataFrame, sign: int) -> DataFrame:
         .alias("FatalIncidentCount"))
 
 
+def _summed(terms: list[DataFrame], keys: list[str], sums: list[str]) -> DataFrame:
+    """Sums by ``keys`` over all ``terms``, without groups that no incident belongs to any more."""
+    together = terms[0]
+    for more in terms[1:]:
+        together = together.unionByName(more)
+    return (together.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+            .where(F.col("IncidentCount") > 0))
+
+
 class IncidentStream:
-    """Paths and static inputs of one incident stream deployment below ``root``."""
+    """One incident stream, with its stored tables and progress below ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, aircraft: DataFrame, operators: DataFrame):
+    ``buckets`` is fixed by the first batch.  Choose it, and the files in a batch, so that
+    the share of the table that a batch touches is worth writing again.  Bucket folders
+    that a run of this object wrote are removed one batch after they were replaced, so a
+    reader should finish, or ask again, before two more batches are in.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, aircraft: DataFrame, operators: DataFrame,
+                 buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.aircraft = aircraft
         self.operators = operators
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/checkpoint"
+        self.buckets = buckets
+        self._made: set[str] = set()
+        self._replaced: list[str] = []
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _commit(self) -> dict | None:
+        """What the newest finished batch published."""
+        names = [name for name, _, _ in storage.list_files(self.spark, self.path("commits")) if name[0] != "."]
+        return json.loads(storage.read_marker(self.spark, self.path(f"commits/{max(names)}"))) if names else None
+
+    def _read(self, *folders: str) -> DataFrame:
+        return self.spark.read.parquet(*map(self.path, folders))
+
+    def _incidents(self, commit: dict) -> DataFrame:
+        """Stored silver incidents with their raw rows."""
+        if not commit["incidents"]:
+            return self._read(commit["changes"]).select("new.*").limit(0)
+        return self._read(*commit["incidents"].values())
+
     def sink(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            load_time = now_seconds()
-            new = _silver_rows(_side(batch, "n_"), self.aircraft, load_time)
-            old = _silver_rows(_side(batch.where("has_prev"), "o_"), self.aircraft, load_time)
-            write_batch_partition(new, self.path("silver_changes"), batch_id)
-            risk = _risk_terms(new, 1, self.operators).unionByName(
-                _risk_terms(old, -1, self.operators))
-            write_batch_partition(
-                risk.groupBy("IncidentYear", "OperatorKey").agg(
-                    *[F.sum(c).alias(c) for c in RISK_DELTAS]),
-                self.path("safety_deltas"), batch_id)
-            daily = _daily_terms(new, 1).unionByName(_daily_terms(old, -1))
-            write_batch_partition(
-                daily.groupBy("EventDate").agg(F.sum("IncidentCount").alias("IncidentCount"),
-                                               F.sum("FatalIncidentCount").alias("FatalIncidentCount")),
-                self.path("daily_deltas"), batch_id)
-        finally:
-            batch.unpersist()
+        """Merge one micro-batch into the stored tables."""
+        last = self._commit()
+        if last and last["batch"] >= batch_id:
+            return
+        buckets = last["buckets"] if last else self.buckets
+        folder = f"batch-{batch_id}-{uuid.uuid4().hex[:12]}"
+
+        def stored(df: DataFrame, name: str) -> DataFrame:
+            df.write.parquet(self.path(f"{folder}/{name}"))
+            return self._read(f"{folder}/{name}")
+
+        candidates = stored(silver_candidates(batch, self.aircraft, now_seconds()), "candidates")
+        changes = stored(changed_incidents(candidates, self._incidents(last) if last else None), "changes")
+        new, old = changes.select("new.*"), changes.where("old is not null").select("old.*")
+
+        bucket = F.pmod(F.xxhash64("IncidentId"), F.lit(buckets)).cast("int").alias("bucket")
+        touched = [str(b) for b, in new.select(bucket).distinct().collect()]
+        incidents = dict(last["incidents"]) if last else {}
+        replaced = [incidents[b] for b in touched if b in incidents]
+        merged = new
+        if replaced:
+            merged = new.unionByName(self._read(*replaced).join(new.select("IncidentId"), "IncidentId", "left_anti"))
+        merged.select("*", bucket).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(self.path(f"{folder}/incidents"))
+        incidents |= {b: f"{folder}/incidents/bucket={b}" for b in touched}
+
+        before = lambda name: [self._read(last[name])] if last else []
+        stored(_summed([*before("safety"), _risk_terms(new, 1, self.operators), _risk_terms(old, -1, self.operators)],
+                       ["IncidentYear", "OperatorKey"], RISK_SUMS), "safety")
+        stored(_summed([*before("daily"), _daily_terms(new, 1), _daily_terms(old, -1)], ["EventDate"], DAILY_SUMS), "daily")
+
+        storage.write_whole(self.spark, self.path(f"commits/{batch_id:012d}.json"), json.dumps({
+            "batch": batch_id, "buckets": buckets, "incidents": incidents, "changes": f"{folder}/changes",
+            "safety": f"{folder}/safety", "daily": f"{folder}/daily"}))
+        for name in [*self._replaced, f"{folder}/candidates"]:
+            storage.delete_folder(self.spark, self.path(name))
+        self._replaced = [name for name in replaced if name in self._made]
+        self._made = (self._made - set(replaced)) | {incidents[b] for b in touched}
 
     def run(self, source: str, max_files_per_trigger: int = 1) -> None:
         """Process every file now available under ``source`` (a path or glob), then stop."""
         stream = (self.spark.readStream.schema(raw_schema("incident_reports"))
                   .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
-        query = (winners_stream(stream).writeStream.foreachBatch(self.sink)
-                 .option("checkpointLocation", self.checkpoint).outputMode("update")
+        query = (stream.writeStream.foreachBatch(self.sink)
+                 .option("checkpointLocation", self.path("checkpoint"))
                  .trigger(availableNow=True).start())
         query.awaitTermination()
 
+    def _published(self) -> dict:
+        commit = self._commit()
+        if commit is None:
+            raise ValueError(f"{self.root}: no batch has been processed yet")
+        return commit
+
     def silver_incidents(self) -> DataFrame:
-        """Current silver incidents: the newest change of each incident."""
-        changes = self.spark.read.parquet(self.path("silver_changes"))
-        cols = [c for c in changes.columns if c != "batch_id"]
-        latest = changes.groupBy("IncidentId").agg(
-            F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
-        return latest.select("r.*")
+        """The stored silver incidents, one row for each incident seen so far."""
+        return self._incidents(self._published()).select(*sv.INCIDENTS.columns)
 
     def operator_safety(self) -> DataFrame:
-        """The yearly operator safety view from the summed contributions."""
-        deltas = self.spark.read.parquet(self.path("safety_deltas"))
-        totals = deltas.groupBy("IncidentYear", "OperatorKey").agg(
-            *[F.sum(c).cast("long").alias(c) for c in RISK_DELTAS]).where(
-            F.col("IncidentCount") > 0)
+        """The yearly operator safety view from the stored sums."""
+        totals = self._read(self._published()["safety"])
         attrs = self.operators.select(
             F.col("OperatorKey").alias("_mk"), "OperatorCode",
             mask_label(F.col("OperatorName"), "Unknown Operator").alias("OperatorName"),
@@ -245,8 +216,5 @@ class IncidentStream:
                                  "OperatorIsActive"])
 
     def daily_incident_counts(self) -> DataFrame:
-        deltas = self.spark.read.parquet(self.path("daily_deltas"))
-        return deltas.groupBy("EventDate").agg(
-            F.sum("IncidentCount").cast("long").alias("IncidentCount"),
-            F.sum("FatalIncidentCount").cast("long").alias("FatalIncidentCount")).where(
-            F.col("IncidentCount") > 0)
+        """Incidents and fatal incidents of each event date, from the stored counts."""
+        return self._read(self._published()["daily"])

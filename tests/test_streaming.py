@@ -1,12 +1,13 @@
 """Stream jobs end where the batch jobs do, across a stop and restart."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from flightrisk import jobs
+from flightrisk import jobs, storage
 from flightrisk.plans import reports
 from flightrisk.plans import silver as sv
-from flightrisk.schemas import RAW_COLUMNS
-from flightrisk.streaming.incidents import IncidentStream
+from flightrisk.schemas import RAW_COLUMNS, raw_schema
+from flightrisk.streaming.incidents import IncidentStream, changed_incidents, silver_candidates
 from flightrisk.streaming.runs import RunMonitor
 from flightrisk.plans.history import run_step_rollup
 
@@ -45,6 +46,66 @@ def test_incident_stream_survives_restart(spark, sf_small, scratch):
     assert same(stream.daily_incident_counts(), expected_daily)
 
 
+def made_up_report(number, created, **other):
+    """A raw report invented for the tests."""
+    return {"incident_id": f"IR2024-{number:08d}", "created_at": created, "event_datetime": "2024-03-05",
+            "severity_level": "LOW", "injuries_count": "0", "fatalities_count": "0"} | other
+
+
+def raw_batch(spark, *rows):
+    columns = RAW_COLUMNS["incident_reports"]
+    return spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], raw_schema("incident_reports"))
+
+
+def test_batches_are_merged_once_and_older_rows_lose(spark, sf_small, scratch):
+    wh = jobs.open_warehouse(spark, sf_small)
+    inputs = wh.table("silver", "RefAircraft"), wh.table("platinum", "DimOperator")
+    stream = IncidentStream(spark, scratch, *inputs, buckets=3)
+    first = raw_batch(spark, made_up_report(1, "2024-03-06 10:00:00"), made_up_report(2, "2024-03-06 10:00:00"),
+                      made_up_report(3, None), {"incident_id": "  "}, {"incident_id": None})
+    later = raw_batch(spark, made_up_report(1, "2024-03-07 10:00:00", event_datetime="2024-03-04", fatalities_count="2"),
+                      made_up_report(2, "2024-03-05 10:00:00", severity_level="HIGH"),
+                      made_up_report(3, None, severity_level="HIGH"), made_up_report(4, "N/A"))
+    stream.sink(first, 0)
+    stream.sink(later, 1)
+    IncidentStream(spark, scratch, *inputs).sink(later, 1)  # replayed after a restart
+
+    stored = {r.IncidentId[-1]: r for r in stream.silver_incidents().collect()}
+    assert stream.silver_incidents().count() == 4
+    assert {k: (r.SeverityLevel, r.FatalitiesCount) for k, r in stored.items()} == {
+        "1": ("LOW", 2), "2": ("LOW", 0), "3": ("HIGH", 0), "4": ("LOW", 0)}
+    assert {(str(r.EventDate), r.IncidentCount, r.FatalIncidentCount) for r in stream.daily_incident_counts().collect()} == {
+        ("2024-03-04", 1, 1), ("2024-03-05", 3, 0)}
+    stream.sink(raw_batch(spark), 2)
+    assert stream.silver_incidents().count() == 4
+
+
+def test_a_batch_without_a_commit_is_not_seen(spark, sf_small, scratch, monkeypatch):
+    wh = jobs.open_warehouse(spark, sf_small)
+    stream = IncidentStream(spark, scratch, wh.table("silver", "RefAircraft"), wh.table("platinum", "DimOperator"))
+    stream.sink(raw_batch(spark), 0)
+    assert stream.silver_incidents().count() == 0 and stream.daily_incident_counts().count() == 0
+    batch = raw_batch(spark, made_up_report(1, "2024-03-06 10:00:00"))
+
+    def lost(*_):
+        raise OSError("connection lost")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(storage, "write_whole", lost)
+        with pytest.raises(OSError):
+            stream.sink(batch, 1)
+    assert stream.silver_incidents().count() == 0
+    stream.sink(batch, 1)
+    assert [r.IncidentCount for r in stream.daily_incident_counts().collect()] == [1]
+
+
+def test_merge_stays_in_the_jvm(spark, sf_small):
+    aircraft = jobs.open_warehouse(spark, sf_small).table("silver", "RefAircraft")
+    candidates = silver_candidates(raw_batch(spark, made_up_report(1, None)), aircraft, "2026-01-01 00:00:00")
+    plan = changed_incidents(candidates, candidates)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan and "InArrow" not in plan
+
+
 def test_operator_safety_stream_equals_batch_view(spark, sf_small, scratch):
     cols = RAW_COLUMNS["incident_reports"]
     raw = spark.read.parquet(f"{sf_small}/incident_reports.parquet").select(*cols)
