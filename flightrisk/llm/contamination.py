@@ -4,7 +4,8 @@ From every run of WINDOW words, the five-word group with the smallest hash is ke
 fingerprint.  The choice depends on these words alone, so a run that a document shares
 with a benchmark item leaves the same fingerprint in both, and no shared run of WINDOW
 words is missed.  Wherever fingerprints meet, the hit is extended to all windows around
-it, which must then agree as a whole.  Items shorter than a window are searched whole.
+it, which must then agree as a whole with a window of an item.  Items shorter than a
+window are searched whole.
 
 Everything is built from Spark SQL functions.
 """
@@ -74,43 +75,37 @@ def contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
     items = scratch.keep(items.where("item_id is not null").select("item_id", words("text").alias("words"))
                          .where(F.size("words") > 0), "items")
     worded = docs.select("doc_id", words("text").alias("words"))
-    marks = scratch.keep(_fingerprints(items, "item_id").select(
-        "hash", "item_id", F.col("at").alias("item_at")), "marks")
-    windows = items.select(
-        "item_id", "words", F.least(F.size("words"), F.lit(WINDOW)).alias("length"),
-        F.explode(F.expr(f"sequence(0, greatest(size(words) - {WINDOW}, 0))")).alias("item_start")).select(
-        "item_id", "item_start", "length", F.expr("xxhash64(slice(words, item_start + 1, length))").alias("window"))
-    windows = scratch.keep(windows, "windows")
-
-    hits = [_fingerprints(worded, "doc_id").join(marks, "hash")
-            .select("doc_id", "item_id", F.explode(F.sequence(F.lit(0), F.lit(PLACES - 1))).alias("back"), "at", "item_at")
-            .select("doc_id", "item_id", (F.col("at") - F.col("back")).alias("start"),
-                    (F.col("item_at") - F.col("back")).alias("item_start"))
-            .where("start >= 0 and item_start >= 0")]
-    # one search for each length of short items, at most WINDOW - 1 of them
-    short = windows.where(F.col("length") < WINDOW)
-    for (length,) in short.select("length").distinct().collect():
-        places = worded.where(F.size("words") >= length).select(
-            "doc_id", "words", F.explode(F.expr(f"sequence(0, size(words) - {length})")).alias("start"))
-        hits.append(places.select("doc_id", "start", F.expr(f"xxhash64(slice(words, start + 1, {length}))").alias("window"))
-                    .join(short.where(F.col("length") == length), "window")
-                    .select("doc_id", "item_id", "start", "item_start"))
-    met = scratch.keep(
-        reduce(DataFrame.union, hits).distinct().join(windows, ["item_id", "item_start"])
-        .groupBy("doc_id").agg(F.collect_set(F.struct("start", "length", "window", "item_id")).alias("met")), "met")
-
-    agree = F.expr("filter(met, m -> xxhash64(slice(words, m.start + 1, m.length)) = m.window)")
-    covered = F.expr("""aggregate(array_sort(transform(met, m -> struct(m.start as start, m.start + m.length as stop))),
-        struct(0 as stop, 0L as hit),
-        (a, m) -> struct(greatest(a.stop, m.stop) as stop, a.hit + greatest(0, m.stop - greatest(a.stop, m.start)) as hit)).hit""")
+    marks = scratch.keep(_fingerprints(items, "item_id").select("hash").distinct(), "marks")
+    # every wording once, with all items that have it, so that a stock phrase multiplies no rows
+    windows = scratch.keep(
+        items.select("item_id", "words", F.least(F.size("words"), F.lit(WINDOW)).alias("length"),
+                     F.explode(F.expr(f"sequence(0, greatest(size(words) - {WINDOW}, 0))")).alias("start"))
+        .select("item_id", "length", F.expr("xxhash64(slice(words, start + 1, length))").alias("window"))
+        .groupBy("length", "window").agg(F.collect_set("item_id").alias("item_ids")), "windows")
+
+    met = scratch.keep(_fingerprints(worded, "doc_id").join(marks, "hash", "left_semi")
+                       .groupBy("doc_id").agg(F.collect_set("at").alias("met")), "met")
     # the ids alone are small enough to be sent to all tasks, so that only texts with hits move
     hit_ids = scratch.keep(met.select(F.col("doc_id").alias("hit_id")), "hit-ids")
     touched = docs.join(hit_ids, docs["doc_id"].eqNullSafe(hit_ids["hit_id"]), "left_semi")
-    found = (touched.join(met, touched["doc_id"].eqNullSafe(met["doc_id"])).select(touched["doc_id"], words("text").alias("words"), "met")
-             .select("doc_id", F.explode(agree).alias("met")).groupBy("doc_id").agg(F.collect_set("met").alias("met"))
-             .select(F.col("doc_id").alias("hit_id"), covered.alias("n_hit"),
-                     F.array_sort(F.array_distinct(F.col("met.item_id"))).alias("item_ids")))
-    found = scratch.keep(found, "found")
+    around = F.expr(f"""filter(array_distinct(flatten(transform(met, at -> sequence(greatest(at - {PLACES - 1}, 0), at)))),
+        start -> start + {WINDOW} <= size(words))""")
+    places = [touched.join(met, touched["doc_id"].eqNullSafe(met["doc_id"])).select(touched["doc_id"], words("text").alias("words"), "met")
+              .select("doc_id", "words", F.explode(around).alias("start")).withColumn("length", F.lit(WINDOW))]
+    # one search for each length of short items, at most WINDOW - 1 of them
+    for (length,) in windows.where(F.col("length") < WINDOW).select("length").distinct().collect():
+        places.append(worded.where(F.size("words") >= length).select(
+            "doc_id", "words", F.explode(F.expr(f"sequence(0, size(words) - {length})")).alias("start")).withColumn("length", F.lit(length)))
+    hits = reduce(DataFrame.union, [
+        p.select("doc_id", "start", "length", F.expr("xxhash64(slice(words, start + 1, length))").alias("window")) for p in places])
+
+    covered = F.expr("""aggregate(array_sort(transform(spans, m -> struct(m.start as start, m.start + m.length as stop))),
+        struct(0 as stop, 0L as hit),
+        (a, m) -> struct(greatest(a.stop, m.stop) as stop, a.hit + greatest(0, m.stop - greatest(a.stop, m.start)) as hit)).hit""")
+    found = scratch.keep(
+        hits.join(windows, ["length", "window"]).groupBy(F.col("doc_id").alias("hit_id"))
+        .agg(F.collect_set(F.struct("start", "length")).alias("spans"), F.collect_set("item_ids").alias("sharing"))
+        .select("hit_id", covered.alias("n_hit"), F.array_sort(F.array_distinct(F.flatten("sharing"))).alias("item_ids")), "found")
     scratch.drop("items", "marks", "windows", "met", "hit-ids")
     none = F.array().cast(found.schema["item_ids"].dataType)
     return (docs.select("doc_id", F.size(words("text")).cast("long").alias("n_words"))
