@@ -138,14 +138,15 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYT
 
     Columns: path, offset, record_id, record_type, target_uri, refers_to, payload.  Empty
     files have no records; a file whose records don't follow each other without a gap
-    fails the read.
+    fails the read.  Every split of ``split_bytes`` is read by a task of its own.
     """
     files = spark.read.format("binaryFile").load(folder).select("path", "length").where("length > 0")
     splits = files.select("path", F.explode(F.expr(f"sequence(0, length - 1, {split_bytes})")).alias("start"), "length").select(
-        "path", "start", F.least(F.col("start") + split_bytes, "length").alias("stop")).repartition("path", "start")
-    jumps = splits.mapInPandas(_exits, "path string, at long, exit long").checkpoint()
+        "path", "start", F.least(F.col("start") + split_bytes, "length").alias("stop"))
+    most, tasks = files.agg(F.max("length"), F.sum(F.ceil(F.col("length") / split_bytes))).first()
+    most, tasks = most or 0, tasks or 1
+    jumps = splits.repartition(tasks).mapInPandas(_exits, "path string, at long, exit long").checkpoint()
     reached = jumps.where("at = 0").select("path", "at")
-    most = files.agg(F.max("length")).first()[0] or 0
     for _ in range((most // split_bytes + 1).bit_length()):  # each round doubles the splits covered
         onward = reached.join(jumps, ["path", "at"]).select("path", F.col("exit").alias("at"))
         reached = reached.union(onward).distinct().checkpoint()
@@ -157,5 +158,5 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYT
         raise ValueError(f"{broken['path']}: its WARC records end before the file does")
     within = F.expr(f"at - at % {split_bytes}").alias("start")
     return (reached.select("path", "at", within).join(splits, ["path", "start"]).select("path", "at", "stop")
-            .mapInPandas(_records, "path string, offset long, record_id string, record_type string, "
+            .repartition(tasks).mapInPandas(_records, "path string, offset long, record_id string, record_type string, "
                                    "target_uri string, refers_to string, payload binary"))
