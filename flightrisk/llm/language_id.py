@@ -43,8 +43,12 @@ def gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """
     grams, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     text = (text or "").lower()
-    for start in range(0, len(text), _PIECE):
-        points = np.frombuffer(text[start:start + _PIECE].encode("utf-32-le", "surrogatepass"), np.uint32)
+    stop = 0
+    while stop < len(text):
+        start, stop = stop, stop + _PIECE
+        while stop < len(text) and text[stop].isalpha():  # a long text is cut between words
+            stop += 1
+        points = np.frombuffer(text[start:stop].encode("utf-32-le", "surrogatepass"), np.uint32)
         letter = np.concatenate([[False], _letters()[points], [False]])
         points = np.where(letter, np.concatenate([[0], points, [0]]), 32).astype(np.int64)
         points = points[letter | np.concatenate([[True], letter[:-1]])]
