@@ -7,6 +7,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A batch of texts or sets on its way to Python is held by the JVM and by the Python
+# worker, several times over, for each running task.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "2m"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -42,7 +47,12 @@ class Scratch:
 
     def keep(self, df: DataFrame, table: str) -> DataFrame:
         self._made.add(table)
-        df.write.option("compression", "zstd").parquet(self.path(table))
+        usual = self.spark.conf.get(_BATCH_SETTING)
+        self.spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+        try:
+            df.write.option("compression", "zstd").parquet(self.path(table))
+        finally:
+            self.spark.conf.set(_BATCH_SETTING, usual)
         return self.spark.read.schema(df.schema).parquet(self.path(table))
 
     def drop(self, *tables: str) -> None:
