@@ -87,6 +87,27 @@ def test_near_duplicates_around_a_pivot_of_middle_size(spark, small_tasks):
     assert {r.component_id for r in near_duplicates(frame(spark, texts), 85).collect()} == {0}
 
 
+def test_large_groups_of_near_copies_need_no_passes(spark, small_tasks, monkeypatch):
+    """Copies with changes of their own, most of which resemble each other, and some that resemble none or few."""
+    words = prose(80, 200).split()
+    texts = []
+    for copy in range(400):
+        changed, pick = list(words), random.Random(copy)
+        for _ in range(5 if copy % 40 == 7 else 2):
+            changed[pick.randrange(len(words))] = f"new{pick.random()}"
+        texts.append(" ".join(changed))
+    sets = [set(shingle_set(text).tolist()) for text in texts]
+    expected = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if expected[i] != expected[j] and 100 * len(a & b) >= 85 * len(a | b):
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if part == high else part for part in expected]
+    monkeypatch.setattr(linking, "_by_pivots", None)
+    found = {r.doc_id: r.component_id for r in near_duplicates(frame(spark, texts), 85).collect()}
+    assert [found[i] for i in range(len(texts))] == expected and len(set(expected)) > 1
+
+
 def test_near_duplicates_without_ids(spark):
     """Two texts that only meet the one between them, which has no id, and a group without any id."""
     core, other = prose(80, 104), prose(81, 104)
