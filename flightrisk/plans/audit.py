@@ -108,14 +108,16 @@ def master_value_conflicts(raw: dict[str, DataFrame], silver: dict[str, DataFram
     """Where repeated master records disagree on a cleaned value, and the value silver kept.
 
     Only keys on two or more rows can disagree, so those keys are found first
-    (a partial aggregate) and only their rows are unpivoted and compared.
+    (a partial aggregate) and only their rows are unpivoted and compared.  The silver
+    rows meet the conflicts as they are, one for each key, and are never unpivoted.
+    Masters may be large, so none of these joins collects a side for broadcasting.
     """
     parts = []
     for spec in (sv.OPERATOR, sv.AIRPORT, sv.AIRCRAFT):
         rows = raw[spec.raw].where(~cl.is_blank(spec.key)).withColumn("KeyValue", cl.code(spec.key))
         repeated = rows.groupBy(F.col("KeyValue").alias("_rk")).agg(
             F.count(F.lit(1)).alias("Rows")).where(F.col("Rows") > 1)
-        cand = rows.join(repeated, rows["KeyValue"] == repeated["_rk"])
+        cand = rows.join(repeated.hint("merge"), rows["KeyValue"] == repeated["_rk"])
         value_rules = [r for r in spec.rules[1:]]
         cleaned = cand.select("KeyValue", "Rows", *[
             _as_text(sv.RULES[rule](rawc)).alias(name) for name, rule, rawc in value_rules])
@@ -130,9 +132,8 @@ def master_value_conflicts(raw: dict[str, DataFrame], silver: dict[str, DataFram
         conflicts = grouped.where(F.col("DistinctValues") >= 2)
         kept = silver[spec.name].select(F.col(spec.silver_key).alias("_sk"), *[
             _as_text(F.col(n)).alias(n) for n in names])
-        kept_long = kept.selectExpr("_sk", f"stack({len(names)}, {stack}) as (_cn, KeptValue)")
-        out = conflicts.join(kept_long, (conflicts["KeyValue"] == kept_long["_sk"])
-                             & (conflicts["ColumnName"] == kept_long["_cn"]), "left")
+        value = F.coalesce(*[F.when(F.col("ColumnName") == n, F.col(n)) for n in names])
+        out = conflicts.join(kept.hint("merge"), conflicts["KeyValue"] == kept["_sk"], "left").withColumn("KeptValue", value)
         parts.append(out.select(F.lit(spec.raw).alias("TableName"), "KeyValue", "ColumnName",
                                 F.col("DistinctValues").cast("long").alias("DistinctValues"),
                                 F.col("Rows").cast("long").alias("Rows"), "KeptValue"))

@@ -1,9 +1,11 @@
 """Physical plans of the hot paths have the intended shape."""
 
 from flightrisk import jobs
-from flightrisk.plans import reports
+from flightrisk.plans import audit, reports
+from flightrisk.plans import silver as sv
 from flightrisk.plans.audit import incident_update_changes
 from flightrisk.plans.silver import INCIDENTS, kept_raw_rows
+from flightrisk.schemas import RAW_COLUMNS, raw_schema
 from tests.helpers import raw_frame, write_source
 
 
@@ -47,3 +49,15 @@ def test_dedupe_limits_rows_per_key_before_the_shuffle(spark, sf_small):
     raw = spark.read.parquet(f"{sf_small}/incident_reports.parquet")
     text = plan(kept_raw_rows(raw, INCIDENTS))
     assert "WindowGroupLimit" in text
+
+
+def test_repeated_masters_are_never_broadcast(spark):
+    raw, silver = {}, {}
+    for spec in (sv.OPERATOR, sv.AIRPORT, sv.AIRCRAFT):
+        columns = RAW_COLUMNS[spec.raw]
+        rows = [tuple(f"made up {i}" if c == columns[1] else "X" for c in columns) for i in range(3)]
+        raw[spec.raw] = spark.createDataFrame(rows, raw_schema(spec.raw))
+        silver[spec.name] = sv.build_master(raw[spec.raw], spec, "2026-01-01 00:00:00")
+    found = audit.master_value_conflicts(raw, silver)
+    assert "Broadcast" not in plan(found)
+    assert {(r.DistinctValues, r.Rows, r.KeptValue) for r in found.collect()} == {(3, 3, "made up 0"), (3, 3, "MADE UP 0")}
