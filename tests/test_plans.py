@@ -5,6 +5,7 @@ from flightrisk.plans import audit, reports
 from flightrisk.plans import silver as sv
 from flightrisk.plans.audit import incident_update_changes
 from flightrisk.plans.silver import INCIDENTS, kept_raw_rows
+from flightrisk.plans.text import narrative_near_duplicates
 from flightrisk.schemas import RAW_COLUMNS, raw_schema
 from tests.helpers import raw_frame, write_source
 
@@ -61,3 +62,12 @@ def test_repeated_masters_are_never_broadcast(spark):
     found = audit.master_value_conflicts(raw, silver)
     assert "Broadcast" not in plan(found)
     assert {(r.DistinctValues, r.Rows, r.KeptValue) for r in found.collect()} == {(3, 3, "made up 0"), (3, 3, "MADE UP 0")}
+
+
+def test_narrative_sets_are_never_broadcast(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    made_up = spark.createDataFrame([("A", text), ("B", text), ("C", f"{text} more"), ("D", "other words here")], "IncidentId string, Narrative string")
+    found = narrative_near_duplicates(made_up)
+    assert "Broadcast" not in plan(found)
+    assert {(r.IncidentIdA, r.IncidentIdB, round(r.Similarity, 4)) for r in found.collect()} == {
+        ("A", "B", 1.0), ("A", "C", 0.9831), ("B", "C", 0.9831)}
