@@ -71,3 +71,12 @@ def test_narrative_sets_are_never_broadcast(spark):
     assert "Broadcast" not in plan(found)
     assert {(r.IncidentIdA, r.IncidentIdB, round(r.Similarity, 4)) for r in found.collect()} == {
         ("A", "B", 1.0), ("A", "C", 0.9831), ("B", "C", 0.9831)}
+
+
+def test_only_rows_with_repeated_keys_are_compared(spark):
+    columns = RAW_COLUMNS["incident_reports"]
+    rows = [tuple(key if c == "incident_id" else "made up" for c in columns) for key in ("a", "A ", "b", "c", "c", "c", " ", None)]
+    lost = audit.incident_rejects(spark.createDataFrame(rows, raw_schema("incident_reports")))
+    assert "ShuffledHashJoin" in plan(lost)
+    assert sorted((r.incident_id or "", r.RejectReason, r.KeptIncidentId) for r in lost.collect()) == [
+        ("", "blank_key", None), (" ", "blank_key", None), ("a", "duplicate_key", "A"), ("c", "duplicate_key", "C"), ("c", "duplicate_key", "C")]
