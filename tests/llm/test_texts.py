@@ -108,6 +108,16 @@ def test_large_groups_of_near_copies_need_no_passes(spark, small_tasks, monkeypa
     assert [found[i] for i in range(len(texts))] == expected and len(set(expected)) > 1
 
 
+def test_large_groups_are_dealt_by_one_row_of_each_set(spark, small_tasks, monkeypatch):
+    """Near copies meet in many groups; dealing them takes as many rows as there are copies."""
+    deal, dealt = linking._deal, []
+    monkeypatch.setattr(linking, "_deal", lambda *tables: dealt.extend(table.count() for table in tables) or deal(*tables))
+    core = prose(85, 150)
+    found = near_duplicates(frame(spark, [f"{core} end{i}" for i in range(200)]), 85).collect()
+    assert {r.component_id for r in found} == {0}
+    assert dealt == [200]
+
+
 def test_near_duplicates_without_ids(spark):
     """Two texts that only meet the one between them, which has no id, and a group without any id."""
     core, other = prose(80, 104), prose(81, 104)
