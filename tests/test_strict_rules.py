@@ -49,3 +49,13 @@ def test_landing_reads_line_files_in_parallel_with_the_same_rows(spark, scratch)
     source.write.option("header", True).csv(f"{scratch}/csv")
     for scan, path in ((scan_json_array, "json"), (scan_csv, "csv")):
         assert sorted(scan(spark, f"{scratch}/{path}", "ref_operator", multi_line=False).collect()) == sorted(source.collect())
+
+
+def test_landing_reads_bare_numbers_as_written_and_once(spark, scratch):
+    rows = ",\n".join(f'{{"operator_code": "A{i}", "fleet_size": {i}.50, "founded_year": 1e3}}' for i in range(3000))
+    spark.createDataFrame([(f"[{rows}]",)], "value string").coalesce(1).write.text(f"{scratch}/json")
+    files = next(s for s in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics() if s.getScheme() == "file")
+    before = files.getBytesRead()
+    got = scan_json_array(spark, f"{scratch}/json", "ref_operator").select("operator_code", "fleet_size", "founded_year").collect()
+    assert [tuple(r) for r in got] == [(f"A{i}", f"{i}.50", "1e3") for i in range(3000)]
+    assert files.getBytesRead() - before < 3 * len(rows)
