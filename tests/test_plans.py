@@ -7,6 +7,7 @@ from flightrisk.plans.audit import incident_update_changes
 from flightrisk.plans.silver import INCIDENTS, kept_raw_rows
 from flightrisk.plans.text import narrative_near_duplicates
 from flightrisk.schemas import RAW_COLUMNS, raw_schema
+from flightrisk.sources.tables import SourceTables
 from tests.helpers import raw_frame, write_source
 
 
@@ -80,3 +81,14 @@ def test_only_rows_with_repeated_keys_are_compared(spark):
     assert "ShuffledHashJoin" in plan(lost)
     assert sorted((r.incident_id or "", r.RejectReason, r.KeptIncidentId) for r in lost.collect()) == [
         ("", "blank_key", None), (" ", "blank_key", None), ("a", "duplicate_key", "A"), ("c", "duplicate_key", "C"), ("c", "duplicate_key", "C")]
+
+
+def test_incidents_are_stored_in_key_order_without_another_sort(spark, sf_small):
+    tables = SourceTables(spark, sf_small)
+    aircraft = jobs.open_warehouse(spark, sf_small).table("silver", "RefAircraft")
+    incidents = sv.build_incidents(tables("incident_reports"), aircraft, "2024-01-01 00:00:00")
+    stored = incidents.sortWithinPartitions("IncidentId")
+    for df in (incidents, stored):
+        df.collect()
+    sorts = [plan(df).split("Initial Plan")[0].count("Sort [") for df in (incidents, stored)]
+    assert sorts[0] == sorts[1]
