@@ -5,8 +5,8 @@ Each micro-batch is merged into the stored tables by DataFrame operations alone:
 
 * the raw rows of the batch are reduced to one per incident and compared with the
   stored row of the same incident, by the choice order of the silver layer;
-* the incidents are stored in buckets by a hash of their id, and only buckets with
-  a changed incident are written again;
+* the incidents of a batch are stored once, in a folder of their own; a short list tells
+  which rows of which batch are outdated, and readers leave those out;
 * the yearly risk sums and the daily counts gain the new values of changed incidents
   and lose the old ones, so that an incident moves between groups and is never counted
   twice.  Counts are by event date, however late a report comes.
@@ -111,10 +111,11 @@ def _summed(terms: list[DataFrame], keys: list[str], sums: list[str]) -> DataFra
 class IncidentStream:
     """One incident stream, with its stored tables and progress below ``root``.
 
-    ``buckets`` is fixed by the first batch.  Choose it, and the files in a batch, so that
-    the share of the table that a batch touches is worth writing again.  Bucket folders
-    that a run of this object wrote are removed one batch after they were replaced, so a
-    reader should finish, or ask again, before two more batches are in.
+    At most ``buckets`` folders hold the incidents; this is fixed by the first batch.  A
+    batch that finds them all in use first merges them into one, without outdated rows, so
+    a larger number writes less and a smaller one is read faster.  Merged folders that a
+    run of this object wrote are removed one batch later, so a reader should finish, or ask
+    again, before two more batches are in.
     """
 
     def __init__(self, spark: SparkSession, root: str, aircraft: DataFrame, operators: DataFrame,
@@ -138,11 +139,14 @@ class IncidentStream:
     def _read(self, *folders: str) -> DataFrame:
         return self.spark.read.parquet(*map(self.path, folders))
 
+    def _stored_rows(self, commit: dict) -> DataFrame:
+        """All stored silver incidents with their raw rows, outdated ones too; ``batch`` names their folder."""
+        return self.spark.read.option("basePath", self.path("incidents")).parquet(*map(self.path, commit["incidents"]))
+
     def _incidents(self, commit: dict) -> DataFrame:
         """Stored silver incidents with their raw rows."""
-        if not commit["incidents"]:
-            return self._read(commit["changes"]).select("new.*").limit(0)
-        return self._read(*commit["incidents"].values())
+        rows = self._stored_rows(commit)
+        return rows.join(self._read(*commit["outdated"]), ["IncidentId", "batch"], "left_anti") if commit["outdated"] else rows
 
     def sink(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch into the stored tables."""
@@ -153,35 +157,48 @@ class IncidentStream:
         folder = f"batch-{batch_id}-{uuid.uuid4().hex[:12]}"
 
         def stored(df: DataFrame, name: str) -> DataFrame:
-            df.write.parquet(self.path(f"{folder}/{name}"))
-            return self._read(f"{folder}/{name}")
-
-        candidates = stored(silver_candidates(batch, self.aircraft, now_seconds()), "candidates")
-        changes = stored(changed_incidents(candidates, self._incidents(last) if last else None), "changes")
-        new, old = changes.select("new.*"), changes.where("old is not null").select("old.*")
-
-        bucket = F.pmod(F.xxhash64("IncidentId"), F.lit(buckets)).cast("int").alias("bucket")
-        touched = [str(b) for b, in new.select(bucket).distinct().collect()]
-        incidents = dict(last["incidents"]) if last else {}
-        replaced = [incidents[b] for b in touched if b in incidents]
-        merged = new
-        if replaced:
-            merged = new.unionByName(self._read(*replaced).join(new.select("IncidentId"), "IncidentId", "left_anti"))
-        merged.select("*", bucket).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(self.path(f"{folder}/incidents"))
-        incidents |= {b: f"{folder}/incidents/bucket={b}" for b in touched}
-
-        before = lambda name: [self._read(last[name])] if last else []
-        stored(_summed([*before("safety"), _risk_terms(new, 1, self.operators), _risk_terms(old, -1, self.operators)],
-                       ["IncidentYear", "OperatorKey"], RISK_SUMS), "safety")
-        stored(_summed([*before("daily"), _daily_terms(new, 1), _daily_terms(old, -1)], ["EventDate"], DAILY_SUMS), "daily")
-
-        storage.write_whole(self.spark, self.path(f"commits/{batch_id:012d}.json"), json.dumps({
-            "batch": batch_id, "buckets": buckets, "incidents": incidents, "changes": f"{folder}/changes",
-            "safety": f"{folder}/safety", "daily": f"{folder}/daily"}))
-        for name in [*self._replaced, f"{folder}/candidates"]:
+            df.write.option("compression", "zstd").parquet(self.path(name))
+            return self._read(name)
+
+        replaced = []
+        if last and len(last["incidents"]) >= buckets:
+            merged = f"incidents/batch=merged-{folder}"
+            stored(self._incidents(last).drop("batch"), merged)
+            replaced, self._made = last["incidents"], self._made | {merged}
+            last = last | {"incidents": [merged], "outdated": []}
+
+        place = f"incidents/batch={folder}"
+        candidates = stored(silver_candidates(batch, self.aircraft, now_seconds()), place)
+        commit = {"incidents": [place], "outdated": []}
+        new, before = candidates, lambda name: []
+        gone = []
+        if last:
+            # whole rows are compared only for incidents that are stored already; storing their
+            # ids first tells Spark how few they are
+            ids = candidates.select("IncidentId")
+            met = stored(self._incidents(last).select("IncidentId", "batch").join(ids, "IncidentId", "left_semi"), f"{folder}/met")
+            changes = stored(changed_incidents(candidates.join(met, "IncidentId", "left_semi"),
+                                               self._stored_rows(last).join(met, ["IncidentId", "batch"], "left_semi")),
+                             f"{folder}/changes")
+            won = changes.select("new.IncidentId", F.lit(True).alias("won"))
+            outdated = stored(met.join(won, "IncidentId", "left").select(
+                "IncidentId", F.when(F.col("won"), F.col("batch")).otherwise(F.lit(folder)).alias("batch")), f"{folder}/outdated")
+            new = candidates.join(outdated.where(F.col("batch") == folder), "IncidentId", "left_anti")
+            gone = [changes.select("old.*")]
+            commit = {"incidents": [*last["incidents"], place], "outdated": [*last["outdated"], f"{folder}/outdated"]}
+            before = lambda name: [self._read(last[name])]
+
+        stored(_summed([*before("safety"), _risk_terms(new, 1, self.operators), *[_risk_terms(old, -1, self.operators) for old in gone]],
+                       ["IncidentYear", "OperatorKey"], RISK_SUMS), f"{folder}/safety")
+        stored(_summed([*before("daily"), _daily_terms(new, 1), *[_daily_terms(old, -1) for old in gone]], ["EventDate"], DAILY_SUMS),
+               f"{folder}/daily")
+
+        storage.write_whole(self.spark, self.path(f"commits/{batch_id:012d}.json"), json.dumps(commit | {
+            "batch": batch_id, "buckets": buckets, "safety": f"{folder}/safety", "daily": f"{folder}/daily"}))
+        for name in self._replaced:
             storage.delete_folder(self.spark, self.path(name))
         self._replaced = [name for name in replaced if name in self._made]
-        self._made = (self._made - set(replaced)) | {incidents[b] for b in touched}
+        self._made = (self._made - set(replaced)) | {place}
 
     def run(self, source: str, max_files_per_trigger: int = 1) -> None:
         """Process every file now available under ``source`` (a path or glob), then stop."""

@@ -80,6 +80,26 @@ def test_batches_are_merged_once_and_older_rows_lose(spark, sf_small, scratch):
     assert stream.silver_incidents().count() == 4
 
 
+def test_stored_incidents_are_written_again_only_to_merge_folders(spark, sf_small, scratch):
+    wh = jobs.open_warehouse(spark, sf_small)
+    stream = IncidentStream(spark, scratch, wh.table("silver", "RefAircraft"), wh.table("platinum", "DimOperator"), buckets=3)
+
+    def stored_rows():
+        folders = storage.list_dirs(spark, f"{scratch}/incidents")
+        return sorted(spark.read.parquet(f"{scratch}/incidents/{name}").count() for name in folders)
+
+    stream.sink(raw_batch(spark, *[made_up_report(i, "2024-03-06 10:00:00") for i in range(20)]), 0)
+    for day in (1, 2):
+        stream.sink(raw_batch(spark, made_up_report(day, f"2024-03-0{day + 6} 10:00:00", fatalities_count="1")), day)
+    assert stored_rows() == [1, 1, 20]
+    stream.sink(raw_batch(spark, made_up_report(1, "2024-03-09 10:00:00"), made_up_report(20, None)), 3)
+    stream.sink(raw_batch(spark, made_up_report(2, "2024-03-01 10:00:00")), 4)
+    assert stored_rows() == [1, 2, 20]
+    assert {r.IncidentId[-2:]: r.FatalitiesCount for r in stream.silver_incidents().collect()} == {
+        f"{i:02d}": int(i == 2) for i in range(21)}
+    assert [(r.IncidentCount, r.FatalIncidentCount) for r in stream.daily_incident_counts().collect()] == [(21, 1)]
+
+
 def test_a_batch_without_a_commit_is_not_seen(spark, sf_small, scratch, monkeypatch):
     wh = jobs.open_warehouse(spark, sf_small)
     stream = IncidentStream(spark, scratch, wh.table("silver", "RefAircraft"), wh.table("platinum", "DimOperator"))
