@@ -200,10 +200,13 @@ class IncidentStream:
         self._replaced = [name for name in replaced if name in self._made]
         self._made = (self._made - set(replaced)) | {place}
 
-    def run(self, source: str, max_files_per_trigger: int = 1) -> None:
-        """Process every file now available under ``source`` (a path or glob), then stop."""
-        stream = (self.spark.readStream.schema(raw_schema("incident_reports"))
-                  .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
+    def run(self, source: str, max_files_per_trigger: int | None = 1) -> None:
+        """Process every file now available under ``source`` (a path or glob), then stop.
+
+        A batch takes ``max_files_per_trigger`` files, or all of them if that is None.
+        """
+        limit = {} if max_files_per_trigger is None else {"maxFilesPerTrigger": max_files_per_trigger}
+        stream = self.spark.readStream.schema(raw_schema("incident_reports")).options(**limit).parquet(source)
         query = (stream.writeStream.foreachBatch(self.sink)
                  .option("checkpointLocation", self.path("checkpoint"))
                  .trigger(availableNow=True).start())

@@ -28,14 +28,18 @@ class RunMonitor:
         write_batch_partition(batch, f"{self.root}/events", batch_id)
 
     def run(self, steps_source: str, steps_schema: StructType, counts_source: str,
-            counts_schema: StructType, max_files_per_trigger: int = 1) -> None:
-        """Process all step and count files now available, then stop."""
+            counts_schema: StructType, max_files_per_trigger: int | None = 1) -> None:
+        """Process all step and count files now available, then stop.
+
+        A batch takes ``max_files_per_trigger`` files of each kind, or all of them if that is None.
+        """
+        limit = {} if max_files_per_trigger is None else {"maxFilesPerTrigger": max_files_per_trigger}
         steps = (self.spark.readStream.schema(steps_schema)
-                 .option("maxFilesPerTrigger", max_files_per_trigger).parquet(steps_source)
+                 .options(**limit).parquet(steps_source)
                  .select(F.lit("step").alias("Kind"), *STEP_FIELDS,
                          F.lit(None).cast("long").alias("CountLogId")))
         counts = (self.spark.readStream.schema(counts_schema)
-                  .option("maxFilesPerTrigger", max_files_per_trigger).parquet(counts_source)
+                  .options(**limit).parquet(counts_source)
                   .select(F.lit("count").alias("Kind"), "StepLogId",
                           F.lit(None).cast("long").alias("RunId"),
                           F.lit(None).cast("string").alias("StepName"),
