@@ -126,3 +126,24 @@ def test_linking_handles_a_long_chain(spark):
     out = {r[0]: (r[1], r[2]) for r in incident_occurrence_linking(df).collect()}
     assert all(out[f"I{k:04d}"] == ("I0000", n) for k in range(n))
     assert out["Z0001"] == ("Z0001", 1)
+
+
+def test_severity_model_extracts_words_once_for_training(spark, sf_small, monkeypatch):
+    trained_on = []
+
+    class Recorded:
+        def fit(self, features):
+            trained_on.append(features)
+
+    monkeypatch.setattr(ml, "severity_pipeline", Recorded)
+    ml.train_severity_model(jobs.silver_incidents(spark, sf_small))
+    plan = trained_on[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "tf" in trained_on[0].columns and "regexp_extract_all" not in plan and "Filter" not in plan
+
+
+def test_jobs_on_silver_tables_build_no_star(spark, scratch, sf_small, monkeypatch):
+    monkeypatch.setattr(jobs, "warehouse_root", lambda *_: scratch)
+    assert jobs.severity_classifier(spark, sf_small).count() > 0
+    opened = jobs.open_warehouse(spark, sf_small, with_star=False)
+    assert opened.current_version("silver") and not opened.current_version("platinum")
+    assert jobs.open_warehouse(spark, sf_small).current_version("platinum")
